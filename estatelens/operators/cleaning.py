@@ -100,13 +100,23 @@ def normalise_clients(kept: DataFrame) -> DataFrame:
     return kept.select(*cols)
 
 
+def parsed_clients(raw: DataFrame) -> DataFrame:
+    """Kept, normalised and filled client rows; satisfaction is not imputed yet."""
+    parsed = normalise_clients(first_row_per_client(raw))
+    return parsed.fillna({c: UNKNOWN for c in UNKNOWN_FILLED})
+
+
 def clean_clients(raw: DataFrame) -> DataFrame:
     """The cleaned client table: first row per client, normalised and imputed."""
-    parsed = normalise_clients(first_row_per_client(raw))
-    filled = parsed.fillna({c: UNKNOWN for c in UNKNOWN_FILLED})
-    median_score = parsed.select(F.median("satisfaction_score")).scalar()
-    return filled.withColumn(
-        "satisfaction_score", F.coalesce(F.col("satisfaction_score"), median_score)
+    return impute_score(parsed_clients(raw))
+
+
+def impute_score(clients: DataFrame, fill_value: Column | None = None) -> DataFrame:
+    """Fill missing satisfaction with ``fill_value``, by default the median of these rows."""
+    if fill_value is None:
+        fill_value = clients.select(F.median("satisfaction_score")).scalar()
+    return clients.withColumn(
+        "satisfaction_score", F.coalesce(F.col("satisfaction_score"), fill_value)
     )
 
 
@@ -228,6 +238,18 @@ def impute_age(master: DataFrame, fill_value: Column | None = None) -> DataFrame
     return master.withColumn("age", F.coalesce(F.col("age"), fill_value))
 
 
-def build_master(clients: DataFrame, rollup: DataFrame) -> DataFrame:
+def master_before_imputation(raw_clients: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    """Master rows with satisfaction and age still missing where they were not read."""
+    return join_master(parsed_clients(raw_clients), buyer_rollup(raw_listings))
+
+
+def impute_master(
+    master: DataFrame, score_fill: Column | None = None, age_fill: Column | None = None
+) -> DataFrame:
+    """Fill satisfaction and age; by default with the medians of these rows."""
+    return impute_age(impute_score(master, score_fill), age_fill)
+
+
+def build_master(raw_clients: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """The master table: cleaned clients, their purchases and derived fields."""
-    return impute_age(join_master(clients, rollup))
+    return impute_master(master_before_imputation(raw_clients, raw_listings))

@@ -32,9 +32,7 @@ def clean_sold_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned clients joined with their rollup, with age, flags and price per square foot."""
     cat = Catalog(spark, data_dir)
-    clients = cleaning.clean_clients(cat.buyer_records())
-    rollup = cleaning.buyer_rollup(cat.property_listings())
-    return cleaning.build_master(clients, rollup)
+    return cleaning.build_master(cat.buyer_records(), cat.property_listings())
 
 
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
@@ -64,14 +62,17 @@ parsed_clients AS (
          {q.tok('agent_notes')} AS agent_notes
   FROM kept_clients
 ),
-clean_clients AS (
+filled_clients AS (
   SELECT row_order, client_id, client_type, coalesce(gender, 'Unknown') AS gender,
          coalesce(country, 'Unknown') AS country, coalesce(region, 'Unknown') AS region,
          date_of_birth, acquisition_purpose, loan_applied,
          coalesce(referral_channel, 'Unknown') AS referral_channel,
-         coalesce(satisfaction_score, (SELECT median(satisfaction_score) FROM parsed_clients)) AS satisfaction_score,
-         agent_notes
+         satisfaction_score, agent_notes
   FROM parsed_clients
+),
+clean_clients AS (
+  SELECT * REPLACE (coalesce(satisfaction_score, (SELECT median(satisfaction_score) FROM filled_clients)) AS satisfaction_score)
+  FROM filled_clients
 )"""
 
 SOLD_LINES_CTES = f"""
@@ -109,18 +110,25 @@ joined AS (
          CASE WHEN datediff('day', c.date_of_birth, DATE '2024-01-01') / CAST(365.25 AS DOUBLE) < 18 THEN 18.0
               WHEN datediff('day', c.date_of_birth, DATE '2024-01-01') / CAST(365.25 AS DOUBLE) > 100 THEN 100.0
               ELSE datediff('day', c.date_of_birth, DATE '2024-01-01') / CAST(365.25 AS DOUBLE) END AS age
-  FROM clean_clients c LEFT JOIN rollup r ON c.client_id = r.client_id
+  FROM filled_clients c LEFT JOIN rollup r ON c.client_id = r.client_id
 ),
-master AS (
+batch_medians AS (
+  SELECT median(satisfaction_score) AS score, median(age) AS age FROM joined
+),
+pre_master AS (
   SELECT row_order, client_id, client_type, gender, country, region, date_of_birth,
          acquisition_purpose, loan_applied, referral_channel, satisfaction_score, agent_notes,
          num_properties, total_investment, avg_sale_price, avg_floor_area, max_sale_price,
-         unit_categories,
-         coalesce(age, (SELECT median(age) FROM joined)) AS age,
+         unit_categories, age,
          CAST(coalesce(acquisition_purpose = 'Investment', false) AS INTEGER) AS is_investor,
          CAST(coalesce(loan_applied = 'Yes', false) AS INTEGER) AS loan_applied_flag,
          CASE WHEN avg_floor_area > 0 THEN avg_sale_price / avg_floor_area ELSE 0.0 END AS price_per_sqft
   FROM joined
+),
+master AS (
+  SELECT * REPLACE (coalesce(satisfaction_score, (SELECT score FROM batch_medians)) AS satisfaction_score,
+                    coalesce(age, (SELECT age FROM batch_medians)) AS age)
+  FROM pre_master
 )"""
 
 CLEAN_BUYER_RECORDS_SQL = f"WITH {CLEAN_CLIENTS_CTES}\nSELECT * FROM clean_clients"
