@@ -32,9 +32,16 @@ def saved_fill_values(scalers: DataFrame) -> dict[str, float | None]:
 
 
 def segment_clients(
-    pre: DataFrame, scalers: DataFrame, vocab: DataFrame, centroids: DataFrame
+    pre: DataFrame,
+    scalers: DataFrame,
+    vocab: DataFrame,
+    centroids: DataFrame,
+    keep_features: bool = False,
 ) -> DataFrame:
-    """Master rows (batch medians) plus cluster, segment and distance from the saved model."""
+    """Master rows (batch medians) plus cluster, segment and distance from the saved model.
+
+    With ``keep_features`` the scoring vector stays on the rows as ``features``.
+    """
     medians = batch_medians(pre)
     fills = saved_fill_values(scalers)
 
@@ -52,7 +59,8 @@ def segment_clients(
         "age": F.coalesce(F.col("age"), fill("age", medians["age"])),
     }
     scored = assign_clusters(with_features(pre, state, "_features", overrides), model, "_features")
-    return scored.drop("_features").withColumns(
+    scored = scored.withColumnRenamed("_features", "features") if keep_features else scored.drop("_features")
+    return scored.withColumns(
         {
             "satisfaction_score": F.coalesce(F.col("satisfaction_score"), medians["score"]),
             "age": F.coalesce(F.col("age"), medians["age"]),
