@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +34,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or state tables put them below this folder so
-    that every executor can reach them. It must be set on the cluster; tests set
-    their own.
+    that every executor can reach them. It must be set on a cluster. Only a
+    local-mode session without the setting gets a fresh temporary folder, since
+    there the driver's disk is the only disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="estatelens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
