@@ -85,6 +85,17 @@ def clean_label(c: Column | str) -> Column:
     return title_runs(strip_ws(null_tokens(c)))
 
 
+def title_equals(c: Column | str, word: str) -> Column:
+    """``clean_label(c) == word`` for a ``word`` that is one run of letters, without the array work.
+
+    Such a word can only come from text that is itself one run of letters, and
+    title-casing one run is upper-casing its first letter and lower-casing the rest.
+    """
+    s = strip_ws(null_tokens(c))
+    cased = F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
+    return (cased == F.lit(word)) & s.rlike(r"^\p{L}+$")
+
+
 def clean_upper(c: Column | str) -> Column:
     """Missing tokens to null, then strip white space and upper-case."""
     return F.upper(strip_ws(null_tokens(c)))

@@ -26,7 +26,7 @@ from estatelens.functions.parse import (
     score_value,
     transaction_time,
 )
-from estatelens.functions.text import clean_label, clean_upper, null_tokens
+from estatelens.functions.text import clean_label, clean_upper, null_tokens, title_equals
 
 # Client columns that are trimmed and title-cased.
 TITLE_CASED = (
@@ -126,9 +126,8 @@ def sold_lines(raw: DataFrame) -> DataFrame:
     Every copy of a repeated line is kept. Prices and areas stay exact decimals
     here; :func:`clean_sold_listings` converts them for publication.
     """
-    status = clean_label("listing_status")
     ref = null_tokens("client_ref")
-    return raw.where((status == F.lit("Sold")) & ref.isNotNull()).select(
+    return raw.where(ref.isNotNull() & title_equals("listing_status", "Sold")).select(
         F.col("listing_id"),
         ref.alias("client_ref"),
         money_value("sale_price").alias("price"),
