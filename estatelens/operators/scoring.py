@@ -14,6 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.operators.features import (
+    LABEL_COLUMNS,
+    MISSING_LABEL,
+    NUMERIC_FEATURES,
+    ONEHOT_COLUMNS,
+    FeatureState,
+)
+
 # Business names of the four segments, by segment id.
 SEGMENT_NAMES = {
     0: "Global Investors",
@@ -67,6 +75,84 @@ def nearest_centroid(features: Column, model: Centroids) -> Column:
     )
 
 
+def squared_distance_from_columns(
+    state: FeatureState, centroid: tuple[float, ...], overrides: dict[str, Column] | None = None
+) -> Column:
+    """Squared distance from a row's feature vector to ``centroid``, without building the vector.
+
+    A one-hot block contributes ``sum(c_s^2) + sum over the slots its value
+    fills of (1 - 2 c_s)``, so each block is one map lookup instead of one term
+    per vocabulary value. The result equals the slot-by-slot sum up to
+    floating-point rounding, and the whole expression is plain arithmetic that
+    Spark compiles (no arrays, no lambda functions).
+    """
+    overrides = overrides or {}
+    terms: list[Column] = []
+    pos = 0
+    for name, mean, scale in zip(NUMERIC_FEATURES, state.means, state.scales):
+        x = overrides.get(name, F.col(name)).cast("double")
+        z = (x - F.lit(mean)) / F.lit(scale)
+        diff = z - F.lit(centroid[pos])
+        terms.append(diff * diff)
+        pos += 1
+    for name in ONEHOT_COLUMNS:
+        values = state.onehot[name]
+        block = centroid[pos : pos + len(values)]
+        pos += len(values)
+        base = float(sum(c * c for c in block))
+        adjust: dict[str | None, float] = {}
+        for v, c in zip(values, block):
+            adjust[v] = adjust.get(v, 0.0) + 1.0 - 2.0 * c
+        null_adjust = adjust.pop(None, 0.0)
+        if adjust:
+            lookup = F.create_map(*[x for k, v in adjust.items() for x in (F.lit(k), F.lit(v))])
+            hit = F.coalesce(F.try_element_at(lookup, F.col(name)), F.lit(0.0))
+        else:
+            hit = F.lit(0.0)
+        terms.append(F.lit(base) + F.when(F.col(name).isNull(), F.lit(null_adjust)).otherwise(hit))
+    for name in LABEL_COLUMNS:
+        mapping = state.labels[name]
+        if mapping:
+            lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(float(v)))])
+            code = F.coalesce(
+                F.try_element_at(lookup, F.coalesce(F.col(name), F.lit(MISSING_LABEL))), F.lit(-1.0)
+            )
+        else:
+            code = F.lit(-1.0)
+        diff = code - F.lit(centroid[pos])
+        terms.append(diff * diff)
+        pos += 1
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
+def assign_from_columns(
+    df: DataFrame, state: FeatureState, model: Centroids, overrides: dict[str, Column] | None = None
+) -> DataFrame:
+    """Append ``cluster``, ``segment_id``, ``segment_name`` and ``distance`` from the master columns."""
+    near = F.array_min(
+        F.array(
+            *[
+                F.struct(squared_distance_from_columns(state, v, overrides).alias("d2"), F.lit(c).alias("cluster"))
+                for c, v in zip(model.clusters, model.vectors)
+            ]
+        )
+    )
+    seg = F.create_map(
+        *[x for c, s in zip(model.clusters, model.segment_ids) for x in (F.lit(c), F.lit(s))]
+    )
+    return (
+        df.withColumn("_near", near)
+        .withColumn("cluster", F.col("_near.cluster").cast("int"))
+        .withColumn("segment_id", F.try_element_at(seg, F.col("cluster")).cast("int"))
+        .withColumn("segment_name", segment_name_of(F.col("segment_id")))
+        .withColumn("distance", F.sqrt(F.greatest(F.col("_near.d2"), F.lit(0.0))))
+        .drop("_near")
+    )
+
+
 def segment_name_of(segment_id: Column) -> Column:
     lookup = F.create_map(*[x for k, v in SEGMENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(lookup, segment_id)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.features import FeatureState, with_features
-from estatelens.operators.scoring import Centroids, assign_clusters
+from estatelens.operators.scoring import Centroids, assign_clusters, assign_from_columns
 
 SCORE_COLUMNS = ("row_order", "client_id", "cluster", "segment_id", "segment_name", "distance")
 
@@ -58,8 +58,10 @@ def segment_clients(
         ),
         "age": F.coalesce(F.col("age"), fill("age", medians["age"])),
     }
-    scored = assign_clusters(with_features(pre, state, "_features", overrides), model, "_features")
-    scored = scored.withColumnRenamed("_features", "features") if keep_features else scored.drop("_features")
+    if keep_features:
+        scored = assign_clusters(with_features(pre, state, "features", overrides), model, "features")
+    else:
+        scored = assign_from_columns(pre, state, model, overrides)
     return scored.withColumns(
         {
             "satisfaction_score": F.coalesce(F.col("satisfaction_score"), medians["score"]),

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from estatelens.functions.text import null_tokens
 from estatelens.operators.cleaning import UNKNOWN, UNKNOWN_FILLED, join_master, normalise_clients
-from estatelens.operators.features import FeatureState, with_features
-from estatelens.operators.scoring import Centroids, assign_clusters
+from estatelens.operators.features import FeatureState
+from estatelens.operators.scoring import Centroids, assign_from_columns
 from estatelens.operators.segmentation import SCORE_COLUMNS, saved_fill_values
 from estatelens.sources.state import VersionedState
 
@@ -67,7 +67,7 @@ def score_records(kept: DataFrame, rollup: DataFrame, scalers: DataFrame, vocab:
     state = FeatureState.from_saved(scalers, vocab)
     model = Centroids.from_table(centroids)
     model.check_width(state.width)
-    return assign_clusters(with_features(master, state), model).select(*SCORE_COLUMNS)
+    return assign_from_columns(master, state, model).select(*SCORE_COLUMNS)
 
 
 def _merge_scores(state: VersionedState, rollup, scalers, vocab, centroids):
