@@ -26,7 +26,14 @@ from estatelens.functions.parse import (
     score_value,
     transaction_time,
 )
-from estatelens.functions.text import clean_label, clean_upper, null_tokens, title_equals
+from estatelens.functions.text import (
+    clean_label,
+    clean_upper,
+    null_tokens,
+    strip_ws,
+    title_equals,
+    title_runs,
+)
 
 # Client columns that are trimmed and title-cased.
 TITLE_CASED = (
@@ -132,7 +139,7 @@ def sold_lines(raw: DataFrame) -> DataFrame:
         ref.alias("client_ref"),
         money_value("sale_price").alias("price"),
         area_value("floor_area_sqft").alias("area"),
-        clean_label("unit_category").alias("unit_category"),
+        null_tokens("unit_category").alias("raw_category"),
         *[c for c in ("transaction_date", "source_file", "received_at") if c in raw.columns],
     )
 
@@ -146,7 +153,7 @@ def clean_sold_listings(raw: DataFrame) -> DataFrame:
         F.col("area").cast("double").alias("floor_area_sqft"),
         transaction_time("transaction_date").alias("transaction_date"),
         F.lit("Sold").alias("listing_status"),
-        "unit_category",
+        clean_label("raw_category").alias("unit_category"),
         "source_file",
         "received_at",
     )
@@ -155,6 +162,8 @@ def clean_sold_listings(raw: DataFrame) -> DataFrame:
 def rollup_partials(sold: DataFrame, key: str = "client_ref") -> DataFrame:
     """Mergeable per-buyer sums: counts, exact sums, maxima and category sets.
 
+    The category set holds the distinct raw spellings; they are normalised in
+    :func:`finish_rollup`, once per buyer and spelling instead of once per line.
     These partials can be combined again with :func:`merge_partials`, which is
     what incremental and streaming maintenance rely on.
     """
@@ -165,7 +174,7 @@ def rollup_partials(sold: DataFrame, key: str = "client_ref") -> DataFrame:
         F.max("price").alias("price_max"),
         F.count("area").alias("sized"),
         F.sum("area").alias("area_sum"),
-        F.collect_set("unit_category").alias("categories"),
+        F.collect_set("raw_category").alias("categories"),
     )
 
 
@@ -195,7 +204,9 @@ def finish_rollup(partials: DataFrame) -> DataFrame:
         mean("price_sum", "priced").alias("avg_sale_price"),
         mean("area_sum", "sized").alias("avg_floor_area"),
         F.col("price_max").cast("double").alias("max_sale_price"),
-        F.array_join(F.array_sort("categories"), ",").alias("unit_categories"),
+        F.array_join(
+            F.array_sort(F.array_distinct(F.transform("categories", lambda c: title_runs(strip_ws(c))))), ","
+        ).alias("unit_categories"),
     )
 
 
