@@ -90,7 +90,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("column_name").alias("v_column"), F.col("value").alias("v_value")
     ).distinct()
     cond = (F.col("column_name") == F.col("v_column")) & F.col("value").eqNullSafe(F.col("v_value"))
-    return counts.join(F.broadcast(vocab), cond, "left_anti")
+    return counts.join(vocab, cond, "left_anti")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,34 @@ def test_naming_with_more_clusters_sends_leftovers_to_segment_zero():
     got = naming.name_clusters(PROFILES + [extra])
     assert sorted(got.values()).count(0) == 2
     assert {1, 2, 3} <= set(got.values())
+
+
+def test_saved_segment_silhouette_matches_brute_force(spark, small_dir):
+    from estatelens.plans import model_jobs, segment_jobs
+    from tests.oracle import duck
+
+    con = duck(small_dir)
+    sql = f"""WITH {segment_jobs.SEGMENTED_CTES}
+    SELECT f.features, a.cluster FROM scored_features f JOIN assigned a USING (row_order)"""
+    rows = con.sql(sql).fetchall()
+    x = np.array([r[0] for r in rows], dtype=np.float64)
+    lab = np.array([r[1] for r in rows])
+    got = model_jobs.silhouette_saved_segments(spark, small_dir).first()
+    assert got["buyers"] == len(rows)
+    assert got["clusters"] == len(set(lab.tolist()))
+    assert got["silhouette"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+
+
+def test_embedding_silhouette_matches_brute_force(spark, small_dir):
+    from estatelens.plans import model_jobs
+    from tests.oracle import duck
+
+    rows = duck(small_dir).sql(
+        "SELECT embedding, label FROM embeddings WHERE embedding IS NOT NULL AND label IS NOT NULL "
+        "AND NOT list_contains(list_transform(embedding, lambda v: v IS NULL), true)"
+    ).fetchall()
+    x = np.array([r[0] for r in rows], dtype=np.float64)
+    lab = np.array([r[1] for r in rows])
+    got = model_jobs.silhouette_embeddings(spark, small_dir).first()
+    assert got["vectors"] == len(rows)
+    assert got["silhouette"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
