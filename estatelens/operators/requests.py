@@ -52,24 +52,22 @@ def request_keys(requests: DataFrame) -> DataFrame:
 
 
 def filter_cube(segmented: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Measures per (combination of set filters, ``keys``) over all 16 grouping sets."""
-    staged = segmented.select(
-        *FILTER_COLUMNS,
-        *[F.col(k).alias(f"k_{k}") for k in keys],
-        "total_investment",
-        "num_properties",
-        "is_investor",
-        "loan_applied_flag",
-        "satisfaction_score",
-    )
+    """Measures per (combination of set filters, ``keys``) over all 16 grouping sets.
+
+    The clients are first reduced to one row per distinct combination of
+    filter values and keys (a plain aggregate, combined map-side), so the
+    16-fold expansion of the grouping sets runs over those combinations, whose
+    number is bounded by the label domains, instead of over every client.
+    """
     key_cols = [f"k_{k}" for k in keys]
+    combos = segmented.groupBy(*FILTER_COLUMNS, *[F.col(k).alias(f"k_{k}") for k in keys]).agg(*_measures())
     sets = [
         [*subset, *key_cols]
         for r in range(len(FILTER_COLUMNS) + 1)
         for subset in combinations(FILTER_COLUMNS, r)
     ]
-    grouped = staged.groupingSets(sets, *FILTER_COLUMNS, *key_cols).agg(
-        *_measures(),
+    grouped = combos.groupingSets(sets, *FILTER_COLUMNS, *key_cols).agg(
+        *[F.sum(m).alias(m) for m in MEASURE_NAMES],
         *[F.grouping(c).cast("int").alias(f"g_{c}") for c in FILTER_COLUMNS],
     )
     return grouped.select(

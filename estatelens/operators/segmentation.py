@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.operators.features import FeatureState, with_features
-from estatelens.operators.scoring import Centroids, assign_clusters, assign_from_columns
+from estatelens.operators.scoring import Centroids, assign_from_columns
 
 SCORE_COLUMNS = ("row_order", "client_id", "cluster", "segment_id", "segment_name", "distance")
 
@@ -58,10 +58,9 @@ def segment_clients(
         ),
         "age": F.coalesce(F.col("age"), fill("age", medians["age"])),
     }
+    scored = assign_from_columns(pre, state, model, overrides)
     if keep_features:
-        scored = assign_clusters(with_features(pre, state, "features", overrides), model, "features")
-    else:
-        scored = assign_from_columns(pre, state, model, overrides)
+        scored = with_features(scored, state, "features", overrides)
     return scored.withColumns(
         {
             "satisfaction_score": F.coalesce(F.col("satisfaction_score"), medians["score"]),

@@ -13,6 +13,7 @@ from estatelens.operators import cleaning, features, naming, reports
 from estatelens.operators.features import FeatureState
 from estatelens.operators.segmentation import SCORE_COLUMNS, segment_clients
 from estatelens.plans.cleaning_jobs import MASTER_CTES
+from estatelens.plans.cleaning_jobs import MASTER_TABLE_SQL as MASTER_TABLE_SQL_REF
 from estatelens.plans import sqltext as q
 from estatelens.sources.tables import Catalog
 
@@ -447,3 +448,38 @@ labels AS (
 )
 SELECT column_name, kind, CAST(code AS INTEGER) AS code, value, mean, scale FROM scales
 UNION ALL SELECT * FROM onehots UNION ALL SELECT * FROM labels"""
+
+
+def _fitted_onehot_sql(col: str) -> str:
+    return (
+        f"(SELECT list(CASE WHEN v.value IS NOT DISTINCT FROM m.{col} THEN 1.0 ELSE 0.0 END ORDER BY v.code) "
+        f"FROM fitted v WHERE v.kind = 'onehot' AND v.column_name = '{col}')"
+    )
+
+
+def _fitted_label_sql(col: str) -> str:
+    return (
+        f"CAST(coalesce((SELECT min(v.code) FROM fitted v WHERE v.kind = 'label' AND v.column_name = '{col}' "
+        f"AND v.value = coalesce(m.{col}, 'nan')), -1) AS DOUBLE)"
+    )
+
+
+def _fitted_scaled_sql(col: str) -> str:
+    return (
+        f"(CAST(m.{col} AS DOUBLE) - (SELECT mean FROM fitted WHERE kind = 'scale' AND column_name = '{col}')) "
+        f"/ (SELECT scale FROM fitted WHERE kind = 'scale' AND column_name = '{col}')"
+    )
+
+
+PREPARE_FEATURES_SQL = (
+    FIT_FEATURE_STATE_SQL.replace("WITH ", "WITH fitted AS (WITH ", 1)
+    + ")\nSELECT m.row_order, m.client_id, list_concat(["
+    + ", ".join(_fitted_scaled_sql(c) for c in features.NUMERIC_FEATURES)
+    + "], "
+    + ", ".join(_fitted_onehot_sql(c) for c in features.ONEHOT_COLUMNS)
+    + ", ["
+    + ", ".join(_fitted_label_sql(c) for c in features.LABEL_COLUMNS)
+    + "]) AS features\nFROM ("
+    + MASTER_TABLE_SQL_REF
+    + ") m"
+)

@@ -30,6 +30,7 @@ CASES = [
     (jobs.cluster_profiles, jobs.CLUSTER_PROFILES_SQL),
     (jobs.unseen_categories, jobs.UNSEEN_CATEGORIES_SQL),
     (jobs.fit_feature_state, jobs.FIT_FEATURE_STATE_SQL),
+    (jobs.prepare_features, jobs.PREPARE_FEATURES_SQL),
 ]
 
 
