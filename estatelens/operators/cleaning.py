@@ -20,17 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.parse import (
-    area_value,
-    birth_date,
-    money_value,
-    score_value,
+    MONEY_TYPE,
+    birth_date_text,
+    clean_text,
+    decimal_text,
+    money_text,
     transaction_time,
 )
 from estatelens.functions.text import (
     clean_label,
-    clean_upper,
     null_tokens,
-    strip_ws,
+    sql_strip,
+    sql_title,
     title_equals,
     title_runs,
 )
@@ -91,20 +92,30 @@ def first_row_per_client(raw: DataFrame, key: str = "client_id", order: str = "r
 
 
 def normalise_clients(kept: DataFrame) -> DataFrame:
-    """Parse and normalise kept client rows; no filling or imputation yet."""
+    """Parse and normalise kept client rows; no filling or imputation yet.
+
+    Every raw text column is token-nulled and stripped once in a first
+    projection; the readers then work from those columns, which keeps each
+    expression small and evaluates the stripping once per value.
+    """
     extras = [c for c in kept.columns if c not in CLEAN_CLIENT_COLUMNS]
+    texts = kept.select(
+        "row_order",
+        "client_id",
+        *[clean_text(c).alias(c) for c in CLEAN_CLIENT_COLUMNS[2:]],
+        *[null_tokens(c).alias(c) for c in extras],
+    )
     cols: list[Column] = [F.col("row_order"), F.col("client_id")]
     for name in CLEAN_CLIENT_COLUMNS[2:]:
         if name == "gender":
-            cols.append(clean_upper(name).alias(name))
+            cols.append(F.upper(name).alias(name))
         elif name == "date_of_birth":
-            cols.append(birth_date(name).alias(name))
+            cols.append(birth_date_text(name).alias(name))
         elif name == "satisfaction_score":
-            cols.append(score_value(name).alias(name))
+            cols.append(decimal_text(name, "double").alias(name))
         else:
-            cols.append(clean_label(name).alias(name))
-    cols += [null_tokens(c).alias(c) for c in extras]
-    return kept.select(*cols)
+            cols.append(title_runs(name).alias(name))
+    return texts.select(*cols, *extras)
 
 
 def parsed_clients(raw: DataFrame) -> DataFrame:
@@ -134,13 +145,22 @@ def sold_lines(raw: DataFrame) -> DataFrame:
     here; :func:`clean_sold_listings` converts them for publication.
     """
     ref = null_tokens("client_ref")
-    return raw.where(ref.isNotNull() & title_equals("listing_status", "Sold")).select(
+    passthrough = [c for c in ("transaction_date", "source_file", "received_at") if c in raw.columns]
+    texts = raw.where(ref.isNotNull() & title_equals("listing_status", "Sold")).select(
         F.col("listing_id"),
         ref.alias("client_ref"),
-        money_value("sale_price").alias("price"),
-        area_value("floor_area_sqft").alias("area"),
+        money_text("sale_price").alias("price_text"),
+        clean_text("floor_area_sqft").alias("area_text"),
         null_tokens("unit_category").alias("raw_category"),
-        *[c for c in ("transaction_date", "source_file", "received_at") if c in raw.columns],
+        *passthrough,
+    )
+    return texts.select(
+        "listing_id",
+        "client_ref",
+        decimal_text("price_text", MONEY_TYPE).alias("price"),
+        decimal_text("area_text", MONEY_TYPE).alias("area"),
+        "raw_category",
+        *passthrough,
     )
 
 
@@ -204,8 +224,10 @@ def finish_rollup(partials: DataFrame) -> DataFrame:
         mean("price_sum", "priced").alias("avg_sale_price"),
         mean("area_sum", "sized").alias("avg_floor_area"),
         F.col("price_max").cast("double").alias("max_sale_price"),
-        F.array_join(
-            F.array_sort(F.array_distinct(F.transform("categories", lambda c: title_runs(strip_ws(c))))), ","
+        F.expr(
+            "array_join(array_sort(array_distinct(transform(categories, c -> "
+            + sql_title(sql_strip("c"))
+            + "))), ',')"
         ).alias("unit_categories"),
     )
 

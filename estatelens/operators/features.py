@@ -10,11 +10,14 @@ becomes literal expressions in the plan.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelens.functions.text import sql_name, sql_string
+
 # Numeric features, in vector order.
 NUMERIC_FEATURES = (
     "age",
@@ -167,29 +170,48 @@ class FeatureState:
         return FeatureState(tuple(means), tuple(scales), onehot, labels)
 
 
-def feature_columns(state: FeatureState, overrides: dict[str, Column] | None = None) -> list[Column]:
-    """One double expression per vector slot, in vector order.
+def sql_number(x: float) -> str:
+    """A Spark SQL double literal holding ``x`` exactly."""
+    x = float(x)
+    if not math.isfinite(x):
+        raise ValueError(f"feature state holds a non-finite number: {x}")
+    return f"({x!r}D)"
+
+
+def _override_names(overrides: dict[str, Column] | None) -> dict[str, str]:
+    return {name: f"__input_{name}" for name in (overrides or {})}
+
 
-    ``overrides`` replaces a numeric input column with another expression, such
-    as an age imputed with a saved value instead of the batch median.
+def feature_sql(state: FeatureState, inputs: dict[str, str] | None = None) -> list[str]:
+    """One SQL expression per vector slot, in vector order.
+
+    ``inputs`` maps a numeric feature to the column that holds its value when
+    that is not the feature's own column (for example an age imputed with a
+    saved value).
     """
-    overrides = overrides or {}
-    cols: list[Column] = []
+    inputs = inputs or {}
+    out: list[str] = []
     for name, mean, scale in zip(NUMERIC_FEATURES, state.means, state.scales):
-        x = overrides.get(name, F.col(name))
-        cols.append((x.cast("double") - F.lit(mean)) / F.lit(scale))
+        x = sql_name(inputs.get(name, name))
+        out.append(f"((CAST({x} AS DOUBLE) - {sql_number(mean)}) / {sql_number(scale)})")
     for name in ONEHOT_COLUMNS:
+        col = sql_name(name)
         for value in state.onehot[name]:
-            cols.append(F.col(name).eqNullSafe(F.lit(value).cast("string")).cast("double"))
+            test = f"{col} IS NULL" if value is None else f"{col} <=> {sql_string(value)}"
+            out.append(f"CAST({test} AS DOUBLE)")
     for name in LABEL_COLUMNS:
-        mapping = state.labels[name]
-        if mapping:
-            lookup = F.create_map(*[x for k, v in sorted(mapping.items(), key=lambda e: e[1]) for x in (F.lit(k), F.lit(v))])
-            code = F.coalesce(F.try_element_at(lookup, F.coalesce(F.col(name), F.lit(MISSING_LABEL))), F.lit(-1))
-        else:
-            code = F.lit(-1)
-        cols.append(code.cast("double"))
-    return cols
+        out.append(label_code_sql(state, name))
+    return out
+
+
+def label_code_sql(state: FeatureState, name: str) -> str:
+    """The label code of column ``name`` as a double; -1 for a value the state lacks."""
+    mapping = state.labels[name]
+    if not mapping:
+        return "(-1.0D)"
+    entries = ", ".join(f"{sql_string(k)}, {sql_number(v)}" for k, v in sorted(mapping.items(), key=lambda e: e[1]))
+    key = f"coalesce({sql_name(name)}, {sql_string(MISSING_LABEL)})"
+    return f"coalesce(try_element_at(map({entries}), {key}), (-1.0D))"
 
 
 def with_features(
@@ -198,8 +220,11 @@ def with_features(
     name: str = "features",
     overrides: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Append the feature vector as ``array<double>``."""
-    return master.withColumn(name, F.array(*feature_columns(state, overrides)))
+    """Append the feature vector as ``array<double>`` (one SQL expression)."""
+    inputs = _override_names(overrides)
+    staged = master.withColumns({inputs[k]: v for k, v in (overrides or {}).items()}) if overrides else master
+    vector = F.expr("array(" + ", ".join(feature_sql(state, inputs)) + ")")
+    return staged.withColumn(name, vector).drop(*inputs.values())
 
 
 def check_vocab_size(state_table: DataFrame) -> None:

@@ -39,8 +39,8 @@ READERS = {
 }
 
 
-def _unreadable(raw: Column, reader) -> Column:
-    return raw.isNotNull() & ~is_missing_token(raw) & reader(raw).isNull()
+def _unreadable(name: str, reader) -> Column:
+    return F.col(name).isNotNull() & ~is_missing_token(name) & reader(name).isNull()
 
 
 def client_parse_rejects(raw_clients: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def client_parse_rejects(raw_clients: DataFrame) -> DataFrame:
     rejects = F.filter(
         F.array(
             *[
-                F.when(_unreadable(F.col(name), reader), F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value")))
+                F.when(_unreadable(name, reader), F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value")))
                 for name, reader in fields
             ]
         ),
@@ -76,12 +76,12 @@ def raw_quality(raw: DataFrame, table: str) -> DataFrame:
     ).select("p.*")
     per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
-    tokens = F.when(is_text & is_missing_token(F.col("value")), F.col("n")).otherwise(0)
+    tokens = F.when(is_text & is_missing_token("value"), F.col("n")).otherwise(0)
     unreadable = F.lit(0)
     for (tbl, column), reader in READERS.items():
         if tbl == table and column in raw.columns:
             unreadable = F.when(
-                (F.col("column_name") == column) & _unreadable(F.col("value"), reader), F.col("n")
+                (F.col("column_name") == column) & _unreadable("value", reader), F.col("n")
             ).otherwise(unreadable)
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),

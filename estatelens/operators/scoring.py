@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelens.functions.text import sql_name, sql_string
 from estatelens.operators.features import (
     LABEL_COLUMNS,
-    MISSING_LABEL,
     NUMERIC_FEATURES,
     ONEHOT_COLUMNS,
     FeatureState,
+    label_code_sql,
+    sql_number,
 )
 
 # Business names of the four segments, by segment id.
@@ -75,9 +77,7 @@ def nearest_centroid(features: Column, model: Centroids) -> Column:
     )
 
 
-def squared_distance_from_columns(
-    state: FeatureState, centroid: tuple[float, ...], overrides: dict[str, Column] | None = None
-) -> Column:
+def squared_distance_sql(state: FeatureState, centroid: tuple[float, ...], inputs: dict[str, str] | None = None) -> str:
     """Squared distance from a row's feature vector to ``centroid``, without building the vector.
 
     A one-hot block contributes ``sum(c_s^2) + sum over the slots its value
@@ -86,14 +86,13 @@ def squared_distance_from_columns(
     floating-point rounding, and the whole expression is plain arithmetic that
     Spark compiles (no arrays, no lambda functions).
     """
-    overrides = overrides or {}
-    terms: list[Column] = []
+    inputs = inputs or {}
+    terms: list[str] = []
     pos = 0
     for name, mean, scale in zip(NUMERIC_FEATURES, state.means, state.scales):
-        x = overrides.get(name, F.col(name)).cast("double")
-        z = (x - F.lit(mean)) / F.lit(scale)
-        diff = z - F.lit(centroid[pos])
-        terms.append(diff * diff)
+        z = f"((CAST({sql_name(inputs.get(name, name))} AS DOUBLE) - {sql_number(mean)}) / {sql_number(scale)})"
+        diff = f"({z} - {sql_number(centroid[pos])})"
+        terms.append(f"({diff} * {diff})")
         pos += 1
     for name in ONEHOT_COLUMNS:
         values = state.onehot[name]
@@ -104,52 +103,40 @@ def squared_distance_from_columns(
         for v, c in zip(values, block):
             adjust[v] = adjust.get(v, 0.0) + 1.0 - 2.0 * c
         null_adjust = adjust.pop(None, 0.0)
+        col = sql_name(name)
         if adjust:
-            lookup = F.create_map(*[x for k, v in adjust.items() for x in (F.lit(k), F.lit(v))])
-            hit = F.coalesce(F.try_element_at(lookup, F.col(name)), F.lit(0.0))
+            entries = ", ".join(f"{sql_string(k)}, {sql_number(v)}" for k, v in adjust.items())
+            hit = f"coalesce(try_element_at(map({entries}), {col}), (0.0D))"
         else:
-            hit = F.lit(0.0)
-        terms.append(F.lit(base) + F.when(F.col(name).isNull(), F.lit(null_adjust)).otherwise(hit))
+            hit = "(0.0D)"
+        terms.append(f"({sql_number(base)} + CASE WHEN {col} IS NULL THEN {sql_number(null_adjust)} ELSE {hit} END)")
     for name in LABEL_COLUMNS:
-        mapping = state.labels[name]
-        if mapping:
-            lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(float(v)))])
-            code = F.coalesce(
-                F.try_element_at(lookup, F.coalesce(F.col(name), F.lit(MISSING_LABEL))), F.lit(-1.0)
-            )
-        else:
-            code = F.lit(-1.0)
-        diff = code - F.lit(centroid[pos])
-        terms.append(diff * diff)
+        diff = f"({label_code_sql(state, name)} - {sql_number(centroid[pos])})"
+        terms.append(f"({diff} * {diff})")
         pos += 1
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    return "(" + " + ".join(terms) + ")"
 
 
 def assign_from_columns(
     df: DataFrame, state: FeatureState, model: Centroids, overrides: dict[str, Column] | None = None
 ) -> DataFrame:
     """Append ``cluster``, ``segment_id``, ``segment_name`` and ``distance`` from the master columns."""
-    near = F.array_min(
-        F.array(
-            *[
-                F.struct(squared_distance_from_columns(state, v, overrides).alias("d2"), F.lit(c).alias("cluster"))
-                for c, v in zip(model.clusters, model.vectors)
-            ]
-        )
-    )
-    seg = F.create_map(
-        *[x for c, s in zip(model.clusters, model.segment_ids) for x in (F.lit(c), F.lit(s))]
+    inputs = {name: f"__input_{name}" for name in (overrides or {})}
+    staged = df.withColumns({inputs[k]: v for k, v in overrides.items()}) if overrides else df
+    candidates = ", ".join(
+        f"named_struct('d2', {squared_distance_sql(state, v, inputs)}, 'cluster', {int(c)})"
+        for c, v in zip(model.clusters, model.vectors)
     )
-    return (
-        df.withColumn("_near", near)
-        .withColumn("cluster", F.col("_near.cluster").cast("int"))
-        .withColumn("segment_id", F.try_element_at(seg, F.col("cluster")).cast("int"))
-        .withColumn("segment_name", segment_name_of(F.col("segment_id")))
-        .withColumn("distance", F.sqrt(F.greatest(F.col("_near.d2"), F.lit(0.0))))
-        .drop("_near")
+    segments = ", ".join(f"{int(c)}, {int(s)}" for c, s in zip(model.clusters, model.segment_ids))
+    names = ", ".join(f"{int(k)}, {sql_string(v)}" for k, v in SEGMENT_NAMES.items())
+    near = staged.withColumn("_near", F.expr(f"array_min(array({candidates}))"))
+    segment = f"CAST(try_element_at(map({segments}), _near.cluster) AS INT)"
+    return near.select(
+        *[F.col(sql_name(c)) for c in df.columns],
+        F.expr("CAST(_near.cluster AS INT)").alias("cluster"),
+        F.expr(segment).alias("segment_id"),
+        F.expr(f"try_element_at(map({names}), {segment})").alias("segment_name"),
+        F.expr("sqrt(greatest(_near.d2, 0.0D))").alias("distance"),
     )
 
 

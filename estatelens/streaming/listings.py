@@ -81,16 +81,16 @@ _PARTIAL_DDL = (
 )
 
 
-def _present(c: Column) -> Column:
-    return c.isNotNull() & ~is_missing_token(c)
+def _present(name: str) -> Column:
+    return F.col(name).isNotNull() & ~is_missing_token(name)
 
 
 def line_reasons(lines: DataFrame) -> DataFrame:
     """Each line with ``reasons``: 'price', 'area', 'date' when present but unreadable."""
     checks = [
-        ("price", F.col("sale_price"), money_value),
-        ("area", F.col("floor_area_sqft"), area_value),
-        ("date", F.col("transaction_date"), transaction_time),
+        ("price", "sale_price", money_value),
+        ("area", "floor_area_sqft", area_value),
+        ("date", "transaction_date", transaction_time),
     ]
     reasons = F.filter(
         F.array(*[F.when(_present(raw) & reader(raw).isNull(), F.lit(name)) for name, raw, reader in checks]),

@@ -23,7 +23,7 @@ from estatelens.operators import cleaning, features
 
 def _one(spark, values, expr, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"x {dtype}")
-    return [r[0] for r in df.select(expr(F.col("x"))).collect()]
+    return [r[0] for r in df.select(expr("x")).collect()]
 
 
 def test_title_case_runs(spark):
