@@ -10,7 +10,7 @@ row in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.parse import area_value, birth_date, money_value, score_value, transaction_time
@@ -145,3 +145,47 @@ def approx_median(values: DataFrame, feature: str, column: str, accuracy: int =
         F.count(column).alias("n"),
         F.percentile_approx(F.col(column), 0.5, accuracy).cast("double").alias("median"),
     )
+
+
+# Days after its transaction from which a listing line counts as late.
+LATE_AFTER_DAYS = 90
+# Buyers listed by the concentration report.
+TOP_BUYERS = 20
+
+
+def late_listing_lines(raw_listings: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per export file: lines, lines with a readable date, lines arriving late, longest delay.
+
+    The delay is whole days from the transaction date to the day the line was
+    received; it tells how far back a streaming rollup must keep accepting lines.
+    """
+    dated = raw_listings.select(
+        "source_file",
+        F.datediff(F.to_date("received_at"), F.to_date(transaction_time("transaction_date"))).alias("delay"),
+    )
+    return dated.groupBy("source_file").agg(
+        F.count("*").alias("lines"),
+        F.count("delay").alias("dated_lines"),
+        F.count(F.when(F.col("delay") > late_after_days, 1)).alias("late_lines"),
+        F.max("delay").alias("max_delay_days"),
+    )
+
+
+def buyer_concentration(sold: DataFrame, top: int = TOP_BUYERS) -> DataFrame:
+    """The ``top`` buyer references by sold lines, with their share and the running share.
+
+    Ties are broken by the reference. The counts are aggregated first, so only
+    one row per buyer meets the final ordering.
+    """
+    per_buyer = sold.groupBy("client_ref").agg(F.count("*").alias("lines"))
+    total = per_buyer.select(F.sum("lines")).scalar()
+    leaders = per_buyer.orderBy(F.desc("lines"), "client_ref").limit(top)
+    order = Window.orderBy(F.desc("lines"), "client_ref")
+    running = Window.orderBy(F.desc("lines"), "client_ref").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return leaders.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        F.col("client_ref").alias("client_id"),
+        "lines",
+        (F.col("lines") / total * 100).alias("share_pct"),
+        (F.sum("lines").over(running) / total * 100).alias("cumulative_pct"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import cleaning, quality
 from estatelens.plans import sqltext as q
-from estatelens.plans.cleaning_jobs import MASTER_CTES, ROLLUP_CTES
+from estatelens.plans.cleaning_jobs import MASTER_CTES, ROLLUP_CTES, SOLD_LINES_CTES
 from estatelens.sources.tables import Catalog
 
 
@@ -53,6 +53,16 @@ def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing export file: lines, dated lines, lines received over 90 days late, longest delay."""
+    return quality.late_listing_lines(Catalog(spark, data_dir).property_listings())
+
+
+def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 buyer references with most sold lines, with their share and running share of all sold lines."""
+    return quality.buyer_concentration(cleaning.sold_lines(Catalog(spark, data_dir).property_listings()))
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------
 
 _KEPT_RAW = """kept AS (
@@ -155,3 +165,19 @@ UNION ALL SELECT 'age', count(age) FROM pre_master"""
 APPROX_MEDIAN_VALUES_SQL = f"""WITH {MASTER_CTES}
 SELECT 'satisfaction_score' AS feature, list(satisfaction_score ORDER BY satisfaction_score) FILTER (WHERE satisfaction_score IS NOT NULL) AS v FROM pre_master
 UNION ALL SELECT 'age', list(age ORDER BY age) FILTER (WHERE age IS NOT NULL) FROM pre_master"""
+
+LATE_LISTING_LINES_SQL = f"""SELECT source_file, count(*) AS lines, count(delay) AS dated_lines,
+       count(*) FILTER (WHERE delay > 90) AS late_lines, max(delay) AS max_delay_days
+FROM (SELECT source_file,
+             CAST(datediff('day', CAST({q.txn_time(q.strip(q.tok('transaction_date')))} AS DATE), CAST(received_at AS DATE)) AS INTEGER) AS delay
+      FROM property_listings)
+GROUP BY source_file"""
+
+BUYER_CONCENTRATION_SQL = f"""WITH {SOLD_LINES_CTES},
+per_buyer AS (SELECT client_ref, count(*) AS lines FROM sold_lines GROUP BY client_ref),
+total AS (SELECT sum(lines) AS t FROM per_buyer),
+leaders AS (SELECT * FROM per_buyer ORDER BY lines DESC, client_ref LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, client_ref) AS INTEGER) AS rank, client_ref AS client_id, lines,
+       lines * 100.0 / (SELECT t FROM total) AS share_pct,
+       sum(lines) OVER (ORDER BY lines DESC, client_ref ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100.0 / (SELECT t FROM total) AS cumulative_pct
+FROM leaders"""

@@ -13,6 +13,8 @@ CASES = [
     (jobs.duplicate_buyer_records, jobs.DUPLICATE_BUYER_RECORDS_SQL),
     (jobs.orphan_sales, jobs.ORPHAN_SALES_SQL),
     (jobs.category_value_audit, jobs.CATEGORY_VALUE_AUDIT_SQL),
+    (jobs.late_listing_lines, jobs.LATE_LISTING_LINES_SQL),
+    (jobs.buyer_concentration, jobs.BUYER_CONCENTRATION_SQL),
 ]
 
 
