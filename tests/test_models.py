@@ -163,7 +163,7 @@ def test_warm_start_rounds_match_brute_force(spark):
 
 
 PROFILES = [
-    # Cluster profiles consistent with the published segment names.
+    # Made-up cluster profiles for the naming rules.
     dict(cluster=0, corporate_rate=0.12, investment_rate=0.280, avg_investment=1461678.00, avg_satisfaction=2.96, loan_rate=0.372),
     dict(cluster=1, corporate_rate=0.08, investment_rate=0.062, avg_investment=1581201.03, avg_satisfaction=3.32, loan_rate=0.279),
     dict(cluster=2, corporate_rate=0.11, investment_rate=1.000, avg_investment=1108856.75, avg_satisfaction=2.96, loan_rate=0.384),
