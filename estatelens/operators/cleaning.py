@@ -270,9 +270,30 @@ def impute_age(master: DataFrame, fill_value: Column | None = None) -> DataFrame
     return master.withColumn("age", F.coalesce(F.col("age"), fill_value))
 
 
+def client_medians(clients: DataFrame) -> Column:
+    """Struct ``(score, age)``: medians of satisfaction and clipped age over the clients.
+
+    The master table has exactly one row per cleaned client (the rollup has one
+    row per buyer), so these equal the medians over the master rows, without
+    the listing rollup and the join in the subquery.
+    """
+    return clients.select(
+        F.struct(
+            F.median("satisfaction_score").alias("score"),
+            F.median(clipped_age("date_of_birth")).alias("age"),
+        )
+    ).scalar()
+
+
+def master_parts(raw_clients: DataFrame, raw_listings: DataFrame) -> tuple[DataFrame, Column]:
+    """Master rows before imputation, and the batch medians to impute them with."""
+    clients = parsed_clients(raw_clients)
+    return join_master(clients, buyer_rollup(raw_listings)), client_medians(clients)
+
+
 def master_before_imputation(raw_clients: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """Master rows with satisfaction and age still missing where they were not read."""
-    return join_master(parsed_clients(raw_clients), buyer_rollup(raw_listings))
+    return master_parts(raw_clients, raw_listings)[0]
 
 
 def impute_master(
@@ -284,4 +305,5 @@ def impute_master(
 
 def build_master(raw_clients: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """The master table: cleaned clients, their purchases and derived fields."""
-    return impute_master(master_before_imputation(raw_clients, raw_listings))
+    pre, medians = master_parts(raw_clients, raw_listings)
+    return impute_master(pre, medians["score"], medians["age"])

@@ -138,14 +138,21 @@ def top_regions(kept: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def region_segment_counts(kept: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Buyers per (region, segment) within the top regions, with the share of the region."""
-    top = top_regions(kept, n).select("region")
-    pairs = (
-        kept.join(F.broadcast(top), "region", "left_semi")
-        .groupBy("region", "segment_name")
-        .agg(F.count("*").alias("buyers"))
+    """Buyers per (region, segment) within the top regions, with the share of the region.
+
+    One pass over the clients: the (region, segment) counts are aggregated
+    first, and the top regions are ranked from those few rows.
+    """
+    pairs = kept.groupBy("region", "segment_name").agg(F.count("*").alias("buyers"))
+    totals = pairs.withColumn("_total", F.sum("buyers").over(Window.partitionBy("region")))
+    order = Window.orderBy(F.desc("_total"), "region")
+    ranked = totals.withColumn("_rank", F.dense_rank().over(order))
+    return ranked.where(F.col("_rank") <= n).select(
+        "region",
+        "segment_name",
+        "buyers",
+        round_half_even(F.col("buyers") / F.col("_total") * 100, 1).alias("share_pct"),
     )
-    return pairs.withColumn("share_pct", round_half_even(_share("buyers", ("region",)), 1))
 
 
 def summarise_regions(pairs: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -210,15 +217,25 @@ def breakdown(kept_in_segment: DataFrame, column: str, drop_null: bool = False)
     return counts.withColumn("share_pct", _share()).orderBy(F.desc("buyers"), column)
 
 
-def filter_domains(segmented: DataFrame, kept: DataFrame) -> DataFrame:
-    """Distinct filter choices over all rows, and the segments left after filtering."""
-    choices = segmented.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FILTER_COLUMNS])
-        ).alias("r")
-    ).select("r.*")
-    segments = kept.select(F.lit("segment_name").alias("column_name"), F.col("segment_name").alias("value"))
-    values = choices.unionByName(segments).where(F.col("value").isNotNull()).distinct()
+def filter_domains(segmented: DataFrame, **filters) -> DataFrame:
+    """Distinct filter choices over all rows, and the segments left after filtering (one pass)."""
+    keep = F.lit(True)
+    for col, value in filters.items():
+        if is_set(value):
+            keep = keep & (F.col(col) == F.lit(value))
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FILTER_COLUMNS]
+    pairs.append(
+        F.struct(
+            F.lit("segment_name").alias("column_name"),
+            F.when(keep, F.col("segment_name")).alias("value"),
+        )
+    )
+    values = (
+        segmented.select(F.explode(F.array(*pairs)).alias("r"))
+        .select("r.*")
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
     position = F.row_number().over(Window.partitionBy("column_name").orderBy("value")).cast("int")
     return values.withColumn("position", position)
 

@@ -37,12 +37,16 @@ def segment_clients(
     vocab: DataFrame,
     centroids: DataFrame,
     keep_features: bool = False,
+    medians: Column | None = None,
 ) -> DataFrame:
     """Master rows (batch medians) plus cluster, segment and distance from the saved model.
 
-    With ``keep_features`` the scoring vector stays on the rows as ``features``.
+    ``medians`` is the struct ``(score, age)`` of batch medians; by default it is
+    computed over ``pre``. With ``keep_features`` the scoring vector stays on
+    the rows as ``features``.
     """
-    medians = batch_medians(pre)
+    if medians is None:
+        medians = batch_medians(pre)
     fills = saved_fill_values(scalers)
 
     def fill(feature: str, median: Column) -> Column:

@@ -28,8 +28,9 @@ def _pre_master(cat: Catalog) -> DataFrame:
 def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows with the saved model's cluster, segment and distance (internal)."""
     cat = Catalog(spark, data_dir)
+    pre, medians = cleaning.master_parts(cat.buyer_records(), cat.property_listings())
     return segment_clients(
-        _pre_master(cat), cat.feature_scalers(), cat.feature_vocab(), cat.cluster_centroids()
+        pre, cat.feature_scalers(), cat.feature_vocab(), cat.cluster_centroids(), medians=medians
     )
 
 
@@ -198,8 +199,7 @@ def financing_breakdown(
 
 def filter_domains(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Filter choices over all rows and the segments left after filtering."""
-    seg = segmented_clients(spark, data_dir)
-    return reports.filter_domains(seg, reports.apply_filters(seg, **filters))
+    return reports.filter_domains(segmented_clients(spark, data_dir), **filters)
 
 
 def segment_detail_preview(
