@@ -216,3 +216,34 @@ def test_embedding_silhouette_matches_brute_force(spark, small_dir):
     got = model_jobs.silhouette_embeddings(spark, small_dir).first()
     assert got["vectors"] == len(rows)
     assert got["silhouette"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+
+
+def _client_like(spark, x):
+    rows = [(i, f"C{i}", [float(v) for v in r]) for i, r in enumerate(x)]
+    return spark.createDataFrame(rows, "row_order long, client_id string, features array<double>")
+
+
+def test_ward_labels_exact_path_matches_naive(spark):
+    from estatelens.plans import model_jobs
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(30, 3))
+    pts = kmeans.prepare_points(_client_like(spark, x))
+    got = {r["row_order"]: r["cluster"] for r in model_jobs.ward_labels(pts, k=3).collect()}
+    groups = sorted(sorted(i for i in got if got[i] == g) for g in set(got.values()))
+    want, _ = naive_ward(x, 3)
+    assert groups == want
+
+
+def test_ward_labels_micro_cluster_path_labels_every_row(spark):
+    from estatelens.plans import model_jobs
+
+    rng = np.random.default_rng(6)
+    centres = np.array([[0.0, 0.0], [20.0, 0.0], [0.0, 20.0]])
+    x = np.concatenate([c + rng.normal(scale=0.3, size=(40, 2)) for c in centres])
+    pts = kmeans.prepare_points(_client_like(spark, x))
+    got = {r["row_order"]: r["cluster"] for r in model_jobs.ward_labels(pts, k=3, max_leaves=12).collect()}
+    assert len(got) == len(x)
+    for b in range(3):
+        assert len({got[i] for i in range(b * 40, (b + 1) * 40)}) == 1
+    assert len(set(got.values())) == 3
