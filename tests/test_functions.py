@@ -133,3 +133,25 @@ def test_scaling_and_one_hot(spark):
     rows = [r["features"] for r in features.with_features(probe, state).collect()]
     assert [r[0] for r in rows] == [-1.0, 1.0, -1.0]
     assert [r[10:12] for r in rows] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
+
+
+def test_mode_ties_go_to_the_smallest_value(spark):
+    from estatelens.operators.reports import top_value
+
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,)], "v string")
+    assert df.agg(top_value("v")).first()[0] == "a"
+
+
+def test_drilldown_of_an_empty_segment(spark):
+    from estatelens.operators import reports
+
+    cols = "segment_name string, age double, total_investment double, satisfaction_score double, is_investor int, loan_applied_flag int, country string, region string, referral_channel string"
+    rows = [("Global Investors", 40.0, 100.0, 3.0, 1, 0, "Usa", "Lake Vale", "Website")]
+    df = spark.createDataFrame(rows, cols)
+    empty = reports.segment_drilldown(reports.in_segment(df, "Luxury Investors"), "Luxury Investors").first()
+    assert empty["buyers"] == 0 and empty["avg_age"] is None
+    assert (empty["top_country"], empty["top_region"], empty["top_referral"]) == ("N/A", "N/A", "N/A")
+    text = reports.segment_drilldown_text(reports.segment_drilldown(reports.in_segment(df, "Luxury Investors"), "Luxury Investors"))
+    assert text.count() == 0
+    full = reports.segment_drilldown_text(reports.segment_drilldown(reports.in_segment(df, "Global Investors"), "Global Investors")).first()
+    assert (full["buyers_text"], full["avg_investment_text"], full["pct_investment_text"]) == ("1", "$100", "100.0%")
