@@ -158,7 +158,10 @@ class FeatureState:
             pos = r["position"]
             means[pos] = r["mean"]
             scales[pos] = r["scale"] if r["scale"] else 1.0
-        rows = vocab.select("column_name", "value", "code").distinct().collect()
+        limit = MAX_VOCABULARY * (len(ONEHOT_COLUMNS) + len(LABEL_COLUMNS))
+        rows = vocab.select("column_name", "value", "code").distinct().limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise VocabularyTooLargeError(f"the saved vocabulary has more than {limit} rows")
         by_col: dict[str, list] = {}
         for r in rows:
             by_col.setdefault(r["column_name"], []).append((r["code"], r["value"]))

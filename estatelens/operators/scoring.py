@@ -33,6 +33,10 @@ SEGMENT_NAMES = {
 }
 
 
+# Most centroids a saved model may hold; they are read onto the driver.
+MAX_CENTROIDS = 10_000
+
+
 class CentroidWidthError(ValueError):
     """A centroid's length differs from the feature width."""
 
@@ -45,7 +49,10 @@ class Centroids:
 
     @staticmethod
     def from_table(df: DataFrame) -> "Centroids":
-        rows = sorted(df.select("cluster", "segment_id", "centroid").collect(), key=lambda r: r["cluster"])
+        picked = df.select("cluster", "segment_id", "centroid").limit(MAX_CENTROIDS + 1).collect()
+        if len(picked) > MAX_CENTROIDS:
+            raise ValueError(f"a model table holds at most {MAX_CENTROIDS} centroids")
+        rows = sorted(picked, key=lambda r: r["cluster"])
         return Centroids(
             tuple(r["cluster"] for r in rows),
             tuple(r["segment_id"] for r in rows),
