@@ -5,6 +5,8 @@ The plan is written so that the expensive parts scale:
 * Keeping the first row per client is a ``min_by`` aggregate, which Spark
   combines map-side; a client id that holds a large share of the rows reaches
   the shuffle as one row per task instead of one task holding all of them.
+  Its output is partitioned by client id, so the join with the rollup needs no
+  further shuffle of the client rows.
 * The listing rollup is a single ``groupBy`` with partial aggregation, so the
   few buyers that own a tenth of all lines cost nothing extra. Money is summed
   as an exact decimal.
@@ -71,7 +73,6 @@ ROLLUP_MEASURES = (
     "avg_floor_area",
     "max_sale_price",
 )
-ROLLUP_COLUMNS = ("client_id", *ROLLUP_MEASURES, "unit_categories")
 
 # Reference date for ages, and the bounds ages are clipped to.
 AGE_AS_OF = "2024-01-01"
@@ -83,7 +84,8 @@ def first_row_per_client(raw: DataFrame, key: str = "client_id", order: str = "r
     """Keep, per key, the row with the lowest ``order``; null keys form one group.
 
     Missing tokens in the key count as null. Implemented as a ``min_by``
-    aggregate so it is combined map-side before the shuffle.
+    aggregate so it is combined map-side before the shuffle, and its output is
+    already partitioned by the key, which the join with the rollup reuses.
     """
     keyed = raw.withColumn(key, null_tokens(key))
     others = [c for c in keyed.columns if c != key]
@@ -113,7 +115,7 @@ def normalise_clients(kept: DataFrame) -> DataFrame:
             cols.append(birth_date_text(name).alias(name))
         elif name == "satisfaction_score":
             cols.append(decimal_text(name, "double").alias(name))
-        else:
+        elif name in TITLE_CASED:
             cols.append(title_runs(name).alias(name))
     return texts.select(*cols, *extras)
 

@@ -21,10 +21,6 @@ from estatelens.sources.tables import Catalog
 DEFAULT_SEGMENT = "Global Investors"
 
 
-def _pre_master(cat: Catalog) -> DataFrame:
-    return cleaning.master_before_imputation(cat.buyer_records(), cat.property_listings())
-
-
 def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows with the saved model's cluster, segment and distance (internal)."""
     cat = Catalog(spark, data_dir)
