@@ -123,6 +123,7 @@ class FeatureState:
     scales: tuple[float, ...]
     onehot: dict[str, tuple[str | None, ...]]
     labels: dict[str, dict[str, int]]
+    fills: tuple[tuple[str, float | None], ...] = ()
 
     @property
     def width(self) -> int:
@@ -154,10 +155,17 @@ class FeatureState:
         ``(column_name, value, code)``. A scale of 0 counts as 1."""
         means = [0.0] * len(NUMERIC_FEATURES)
         scales = [1.0] * len(NUMERIC_FEATURES)
-        for r in scalers.select("feature", "position", "mean", "scale").collect():
+        has_fill = "fill_value" in scalers.columns
+        fill_col = F.col("fill_value") if has_fill else F.lit(None).cast("double").alias("fill_value")
+        fills = []
+        rows = scalers.select("feature", "position", "mean", "scale", fill_col).limit(len(NUMERIC_FEATURES) + 1).collect()
+        if len(rows) > len(NUMERIC_FEATURES):
+            raise ValueError(f"a scaling table has one row per numeric feature ({len(NUMERIC_FEATURES)})")
+        for r in rows:
             pos = r["position"]
             means[pos] = r["mean"]
             scales[pos] = r["scale"] if r["scale"] else 1.0
+            fills.append((r["feature"], r["fill_value"]))
         limit = MAX_VOCABULARY * (len(ONEHOT_COLUMNS) + len(LABEL_COLUMNS))
         rows = vocab.select("column_name", "value", "code").distinct().limit(limit + 1).collect()
         if len(rows) > limit:
@@ -170,7 +178,7 @@ class FeatureState:
                 raise VocabularyTooLargeError(f"{col} has {len(entries)} values")
         onehot = {c: tuple(v for _, v in sorted(by_col.get(c, []), key=lambda e: e[0])) for c in ONEHOT_COLUMNS}
         labels = {c: {v: code for code, v in by_col.get(c, [])} for c in LABEL_COLUMNS}
-        return FeatureState(tuple(means), tuple(scales), onehot, labels)
+        return FeatureState(tuple(means), tuple(scales), onehot, labels, tuple(fills))
 
 
 def sql_number(x: float) -> str:

@@ -26,11 +26,6 @@ def batch_medians(pre: DataFrame) -> Column:
     ).scalar()
 
 
-def saved_fill_values(scalers: DataFrame) -> dict[str, float | None]:
-    """The saved imputation values per feature (the table has one row per feature)."""
-    return {r["feature"]: r["fill_value"] for r in scalers.select("feature", "fill_value").collect()}
-
-
 def segment_clients(
     pre: DataFrame,
     scalers: DataFrame,
@@ -47,13 +42,13 @@ def segment_clients(
     """
     if medians is None:
         medians = batch_medians(pre)
-    fills = saved_fill_values(scalers)
+    state = FeatureState.from_saved(scalers, vocab)
+    fills = dict(state.fills)
 
     def fill(feature: str, median: Column) -> Column:
         saved = fills.get(feature)
         return F.lit(float(saved)) if saved is not None else median
 
-    state = FeatureState.from_saved(scalers, vocab)
     model = Centroids.from_table(centroids)
     model.check_width(state.width)
     overrides = {

@@ -19,7 +19,7 @@ from estatelens.functions.text import null_tokens
 from estatelens.operators.cleaning import UNKNOWN, UNKNOWN_FILLED, join_master, normalise_clients
 from estatelens.operators.features import FeatureState
 from estatelens.operators.scoring import Centroids, assign_from_columns
-from estatelens.operators.segmentation import SCORE_COLUMNS, saved_fill_values
+from estatelens.operators.segmentation import SCORE_COLUMNS
 from estatelens.sources.state import VersionedState
 
 CLIENTS_SCHEMA = (
@@ -52,7 +52,8 @@ def first_records(records: DataFrame) -> DataFrame:
 
 def score_records(kept: DataFrame, rollup: DataFrame, scalers: DataFrame, vocab: DataFrame, centroids: DataFrame) -> DataFrame:
     """Score kept raw client records with the saved feature state and centroids."""
-    fills = saved_fill_values(scalers)
+    state = FeatureState.from_saved(scalers, vocab)
+    fills = dict(state.fills)
     if fills.get("age") is None or fills.get("satisfaction_score") is None:
         raise MissingFillValueError("saved fill values for age and satisfaction_score are required")
     clients = normalise_clients(kept.select(*[c.split()[0] for c in CLIENTS_SCHEMA.split(", ")])).fillna(
@@ -64,7 +65,6 @@ def score_records(kept: DataFrame, rollup: DataFrame, scalers: DataFrame, vocab:
             "age": F.coalesce(F.col("age"), F.lit(float(fills["age"]))),
         }
     )
-    state = FeatureState.from_saved(scalers, vocab)
     model = Centroids.from_table(centroids)
     model.check_width(state.width)
     return assign_from_columns(master, state, model).select(*SCORE_COLUMNS)
