@@ -131,9 +131,16 @@ class FeatureState:
 
     @staticmethod
     def from_state_table(state: DataFrame) -> "FeatureState":
-        """Read a table produced by :func:`fit_feature_state`."""
-        check_vocab_size(state)
-        rows = state.collect()
+        """Read a table produced by :func:`fit_feature_state` (one bounded collect)."""
+        limit = len(NUMERIC_FEATURES) + MAX_VOCABULARY * (len(ONEHOT_COLUMNS) + len(LABEL_COLUMNS))
+        rows = state.limit(limit + 1).collect()
+        per_column: dict[str, int] = {}
+        for r in rows:
+            if r["kind"] != "scale":
+                per_column[r["column_name"]] = per_column.get(r["column_name"], 0) + 1
+        too_big = {c: n for c, n in per_column.items() if n > MAX_VOCABULARY}
+        if too_big or len(rows) > limit:
+            raise VocabularyTooLargeError(f"category vocabularies too large: {too_big or 'total rows'}")
         means = [0.0] * len(NUMERIC_FEATURES)
         scales = [1.0] * len(NUMERIC_FEATURES)
         onehot: dict[str, list] = {c: [] for c in ONEHOT_COLUMNS}
@@ -236,17 +243,3 @@ def with_features(
     staged = master.withColumns({inputs[k]: v for k, v in (overrides or {}).items()}) if overrides else master
     vector = F.expr("array(" + ", ".join(feature_sql(state, inputs)) + ")")
     return staged.withColumn(name, vector).drop(*inputs.values())
-
-
-def check_vocab_size(state_table: DataFrame) -> None:
-    """Fail clearly when a category column has an id-like number of values."""
-    too_big = (
-        state_table.where(F.col("kind") != "scale")
-        .groupBy("column_name")
-        .count()
-        .where(F.col("count") > MAX_VOCABULARY)
-        .limit(1)
-        .collect()
-    )
-    if too_big:
-        raise VocabularyTooLargeError(f"{too_big[0]['column_name']} has {too_big[0]['count']} values")
