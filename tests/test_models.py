@@ -247,3 +247,25 @@ def test_ward_labels_micro_cluster_path_labels_every_row(spark):
     for b in range(3):
         assert len({got[i] for i in range(b * 40, (b + 1) * 40)}) == 1
     assert len(set(got.values())) == 3
+
+
+def test_segment_migration_matches_a_numpy_replay(spark, small_dir):
+    from estatelens.plans import model_jobs, segment_jobs
+    from tests.oracle import duck
+
+    con = duck(small_dir)
+    rows = con.sql(
+        f"""WITH {segment_jobs.SEGMENTED_CTES}
+        SELECT f.features, a.cluster, a.segment_id FROM scored_features f JOIN assigned a USING (row_order)"""
+    ).fetchall()
+    x = np.array([r[0] for r in rows], dtype=np.float64)
+    seg_from = np.array([r[2] for r in rows])
+    cents = con.sql("SELECT cluster, segment_id, centroid FROM cluster_centroids ORDER BY cluster").fetchall()
+    start = np.array([c[2] for c in cents], dtype=np.float64)
+    final, _, _ = brute_lloyd(x, start)
+    seg_to = np.array([cents[j][1] for j in np.argmin(((x[:, None] - final[None]) ** 2).sum(-1), 1)])
+    want = {}
+    for a, b in zip(seg_from, seg_to):
+        want[(int(a), int(b))] = want.get((int(a), int(b)), 0) + 1
+    got = {(r["from_segment_id"], r["to_segment_id"]): r["clients"] for r in model_jobs.segment_migration(spark, small_dir).collect()}
+    assert got == want
