@@ -479,3 +479,34 @@ PREPARE_FEATURES_SQL = (
     + MASTER_TABLE_SQL_REF
     + ") m"
 )
+
+# The naming steps in order: segment id and the test a cluster profile must pass.
+_NAMING_STEPS_SQL = (
+    (2, "p.corporate_rate > m.mc"),
+    (0, "p.investment_rate > m.mi AND p.avg_investment > m.mv"),
+    (3, "p.avg_satisfaction >= m.ms AND p.avg_investment >= m.mv"),
+    (1, "p.loan_rate > m.ml"),
+)
+
+
+def _naming_step_sql(i: int, test: str) -> str:
+    taken = " UNION ALL ".join(f"SELECT cluster FROM step{j}" for j in range(i)) or "SELECT NULL::INTEGER AS cluster WHERE false"
+    return (
+        f"step{i} AS (SELECT p.cluster FROM profiles p, med m WHERE p.cluster NOT IN ({taken}) "
+        f"ORDER BY ({test}) DESC, p.avg_investment DESC, p.cluster LIMIT 1)"
+    )
+
+
+NAME_SEGMENTS_SQL = (
+    "WITH profiles AS ("
+    + CLUSTER_PROFILES_SQL
+    + "),\nmed AS (SELECT median(corporate_rate) AS mc, median(investment_rate) AS mi, median(avg_investment) AS mv, "
+    "median(avg_satisfaction) AS ms, median(loan_rate) AS ml FROM profiles),\n"
+    + ",\n".join(_naming_step_sql(i, test) for i, (_, test) in enumerate(_NAMING_STEPS_SQL))
+    + ",\nnamed AS ("
+    + " UNION ALL ".join(f"SELECT cluster, {seg} AS segment_id FROM step{i}" for i, (seg, _) in enumerate(_NAMING_STEPS_SQL))
+    + ")\nSELECT p.cluster, CAST(coalesce(n.segment_id, 0) AS INTEGER) AS segment_id, "
+    "CASE coalesce(n.segment_id, 0) WHEN 0 THEN 'Global Investors' WHEN 1 THEN 'First-Time Buyers' "
+    "WHEN 2 THEN 'Corporate Buyers' WHEN 3 THEN 'Luxury Investors' END AS segment_name\n"
+    "FROM profiles p LEFT JOIN named n USING (cluster)"
+)

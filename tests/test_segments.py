@@ -28,6 +28,7 @@ CASES = [
     (jobs.filter_domains, jobs.FILTER_DOMAINS_SQL),
     (jobs.segment_detail_preview, jobs.SEGMENT_DETAIL_PREVIEW_SQL),
     (jobs.cluster_profiles, jobs.CLUSTER_PROFILES_SQL),
+    (jobs.name_segments, jobs.NAME_SEGMENTS_SQL),
     (jobs.unseen_categories, jobs.UNSEEN_CATEGORIES_SQL),
     (jobs.fit_feature_state, jobs.FIT_FEATURE_STATE_SQL),
     (jobs.prepare_features, jobs.PREPARE_FEATURES_SQL),
