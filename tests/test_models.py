@@ -269,3 +269,12 @@ def test_segment_migration_matches_a_numpy_replay(spark, small_dir):
         want[(int(a), int(b))] = want.get((int(a), int(b)), 0) + 1
     got = {(r["from_segment_id"], r["to_segment_id"]): r["clients"] for r in model_jobs.segment_migration(spark, small_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["silhouette_saved_segments", "silhouette_embeddings"])
+def test_silhouettes_match_all_pairs_sql(spark, odd_dir, name):
+    from estatelens.plans import model_jobs
+    from tests.oracle import assert_same
+
+    sql = getattr(model_jobs, name.upper() + "_SQL")
+    assert_same(getattr(model_jobs, name)(spark, odd_dir), sql, odd_dir)
