@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
@@ -278,3 +280,47 @@ def test_silhouettes_match_all_pairs_sql(spark, odd_dir, name):
 
     sql = getattr(model_jobs, name.upper() + "_SQL")
     assert_same(getattr(model_jobs, name)(spark, odd_dir), sql, odd_dir)
+
+
+def test_large_model_paths_give_the_same_rounds(spark, monkeypatch):
+    # Force the paths used for many centroids or many tasks: partial sums added
+    # by a distributed groupBy, and centroids shipped as a broadcast.
+    monkeypatch.setattr(kmeans, "DIRECT_PARTIAL_LIMIT", 0)
+    monkeypatch.setattr(kmeans, "CLOSURE_BYTES", 0)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(70, 3))
+    start = x[:4].copy() + 0.05
+    pts = kmeans.prepare_points(_points(spark, x))
+    fit = kmeans.run_lloyd(pts, {0: start}, exact=True)[0]
+    c, lab, rounds = brute_lloyd(x, start)
+    assert fit.rounds == rounds
+    assert np.allclose(fit.centroids, c)
+    assert fit.counts.tolist() == np.bincount(lab, minlength=4).tolist()
+
+
+def test_guard_rails_fail_clearly(spark, small_dir, monkeypatch):
+    from estatelens.operators import features, scoring
+    from estatelens.sources.tables import Catalog
+
+    cat = Catalog(spark, small_dir)
+    state = features.FeatureState.from_saved(cat.feature_scalers(), cat.feature_vocab())
+    model = scoring.Centroids.from_table(cat.cluster_centroids())
+    model.check_width(state.width)
+    with pytest.raises(scoring.CentroidWidthError):
+        model.check_width(state.width + 1)
+    monkeypatch.setattr(features, "MAX_VOCABULARY", 5)
+    with pytest.raises(features.VocabularyTooLargeError):
+        features.FeatureState.from_saved(cat.feature_scalers(), cat.feature_vocab())
+
+
+def test_unequal_vectors_are_an_error(spark, scratch_dir):
+    from estatelens.plans import model_jobs
+
+    folder = os.path.join(scratch_dir, "tables")
+    # Made-up vectors of two different lengths.
+    spark.createDataFrame(
+        [(1, [0.0, 1.0], 0), (2, [1.0, 1.0], 1), (3, [0.0, 1.0, 2.0], 1)],
+        "vec_id long, embedding array<float>, label int",
+    ).write.parquet(os.path.join(folder, "embeddings.parquet"))
+    with pytest.raises(model_jobs.VectorWidthError):
+        model_jobs.silhouette_embeddings(spark, folder)
