@@ -38,7 +38,6 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             links.select(F.col("low").alias("hub"), F.col("node").alias("other"))
             .join(smallest.withColumnRenamed("node", "hub"), "hub")
             .select(F.col("other").alias("node"), F.col("least").alias("low"))
-            .distinct()
         )
         # The remaining smaller neighbours, and the node itself, meet at the smallest one.
         lowest = links.groupBy("node").agg(F.min("low").alias("least"))
@@ -50,6 +49,6 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             .checkpoint()
         )
         total = links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if state == tuple(total):
+        if total[0] == 0 or state == tuple(total):
             return links.select("node", F.col("low").alias("component"))
         state = tuple(total)

@@ -136,9 +136,12 @@ def packed_sets(size: int):
 
 
 def confirmed_links(percent: int):
-    """A task function that compares all sets of a group and returns its components as links to their smallest document."""
+    """A task function that compares all sets of a group and returns its components as links to their smallest document.
 
-    def compare(group: pa.Table) -> pa.Table:
+    ``whole`` tells that the group was a whole cluster, so that its components are final.
+    """
+
+    def compare(blocks: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()
         data, bounds = utf8(group.column("shingles"))
         sizes = np.diff(bounds) // 8
@@ -166,7 +169,8 @@ def confirmed_links(percent: int):
             least[reached] = ids[reached].min()
             open_rows &= ~reached
         found = np.flatnonzero(least != ids)
-        return pa.table({"a": ids[found], "b": least[found]})
+        whole = np.full(len(found), blocks[1].as_py() == blocks[2].as_py())
+        return pa.table({"a": ids[found], "b": least[found], "whole": whole})
 
     return compare
 
@@ -215,9 +219,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
         "own",
     )
     links = pairs.groupBy("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).applyInArrow(
-        confirmed_links(percent), "a long, b long"
+        confirmed_links(percent), "a long, b long, whole boolean"
+    )
+    links = links.checkpoint()
+    grouped = (
+        connected_components(spark, links.where("not whole"))
+        .union(links.where("whole").select("a", "b"))
+        .withColumnRenamed("node", "first_id")
     )
-    grouped = connected_components(spark, links).withColumnRenamed("node", "first_id")
     return (
         signed.select("doc_id", "n_shingles", "digest")
         .join(classes, "digest", "left")
