@@ -69,7 +69,7 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, known: Mapping[str, Sequ
     )
     return (
         parts.select("row", "doc_id", "part", digest(F.col("text")).alias("digest"))
-        .join(names, "digest", "left")
+        .join(F.broadcast(names), "digest", "left")  # as many rows as the mapping has texts
         .where("part = 0 or name is not null")
         .groupBy("row", "doc_id")
         .agg(
