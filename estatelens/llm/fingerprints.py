@@ -75,7 +75,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
     Ids are dealt into ranges; only each range's ends are looked at together.
     """
-    ranged = docs.select("doc_id").repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()).checkpoint()
+    ranged = docs.select("doc_id").where("doc_id is not null").repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()).checkpoint()
     ends = ranged.groupBy("part").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     before = F.coalesce(F.lag("most").over(Window.orderBy("part")), F.max("most").over(Window.partitionBy()))
     inner = ranged.withColumn("inner_id", F.lag("doc_id").over(Window.partitionBy("part").orderBy("doc_id")))
@@ -90,13 +90,13 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edited copy has the second half of the text replaced by the beginning of
     the next document, in falling order of ``doc_id``. It shows how far the
     fingerprints tell a rewritten document from an unrelated one. A null text
-    counts as empty; a row without ``doc_id`` has no next document.
+    counts as empty; rows without ``doc_id`` have no place in the order and are left out.
     """
     checkpoint_dir(spark)
     texts = (
         spark.read.parquet(f"{data_dir}/documents.parquet")
+        .where("doc_id is not null")  # written out, so that both joins below read the same shuffled texts
         .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("own", fingerprint(F.col("text")))
     )
     sizes = spark.read.parquet(f"{data_dir}/documents.parquet").select(
         "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")
@@ -105,12 +105,12 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc_id").alias("for_id"), F.col("next_id").alias("doc_id"), F.expr("n_chars div 2").cast("int").alias("n_new")
     )
     heads = texts.join(wanted, "doc_id").select(
-        F.col("for_id").alias("doc_id"), F.expr("left(text, n_new)").alias("head"), F.col("own").alias("next")
+        F.col("for_id").alias("doc_id"), F.expr("left(text, n_new)").alias("head"), fingerprint(F.col("text")).alias("next")
     )
-    edited = texts.join(heads, "doc_id", "left").withColumn(
-        "edited", F.expr("concat(left(text, length(text) - length(text) div 2), coalesce(head, ''))")
+    edited = texts.join(heads, "doc_id").withColumn(
+        "edited", F.expr("concat(left(text, length(text) - length(text) div 2), head)")
     )
-    edited = edited.withColumn("edited_own", fingerprint(F.col("edited")))
+    edited = edited.withColumns({"own": fingerprint(F.col("text")), "edited_own": fingerprint(F.col("edited"))})
     return edited.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
