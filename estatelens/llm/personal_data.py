@@ -42,7 +42,7 @@ WIDE = {
 FEATURES = (
     "email", "ip", "card", "phone", "length", "digits", "groups", "longest_group", "largest_part", "checksum",
     "plus", "brackets", "letters", "word_before", "word_after", "digit_share_near", "line_start",
-)
+)
 # Proposals that the trees are fitted on at most, and the share of them held out for the threshold.
 FIT_PROPOSALS = 20_000
 HELD_OUT = 0.3
