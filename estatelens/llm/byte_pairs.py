@@ -31,8 +31,12 @@ CACHED_LENGTH = 64
 NO_RANK = np.int64(1 << 40)
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ranks of a rank file: a base64 token and its rank on each line."""
+def read_ranks(path: str | None = None) -> dict[bytes, int]:
+    """Token bytes and ranks of a rank file: a base64 token and its rank on each line.
+
+    By default it is ``byte_bpe_multi_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
@@ -78,20 +82,20 @@ class PairRanks:
         return ranks
 
 
-def merge_rows(pieces: list[bytes], byte_ids: np.ndarray, table: PairRanks) -> list[np.ndarray]:
-    """Token ids of each piece. The pieces should be of similar length."""
-    width = max(map(len, pieces))
+def merge_rows(pieces: list[bytes], byte_ids: np.ndarray, table: PairRanks) -> list[bytes]:
+    """Packed token ids of each piece. The pieces should be of similar length."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    width = int(lengths.max())
     tokens = np.full((len(pieces), width + 1), -1, np.int64)  # the last column stands for "no neighbour"
-    for row, piece in enumerate(pieces):
-        tokens[row, : len(piece)] = byte_ids[np.frombuffer(piece, np.uint8)]
+    tokens[np.arange(width + 1) < lengths[:, None]] = byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
     after = np.tile(np.arange(1, width + 2), (len(pieces), 1))
-    after[np.arange(len(pieces)), [len(x) - 1 for x in pieces]] = width
+    after[np.arange(len(pieces)), lengths - 1] = width
     after[:, width] = width
     before = np.tile(np.arange(-1, width), (len(pieces), 1))
     before[:, 0] = width
     ranks = np.full(tokens.shape, NO_RANK, np.int64)
     ranks[:, : width - 1] = table.find(tokens[:, : width - 1].ravel(), tokens[:, 1:width].ravel()).reshape(len(pieces), width - 1)
-    result: list[np.ndarray] = [tokens[0, :0]] * len(pieces)
+    final = np.empty_like(tokens)
     left = np.arange(len(pieces))
     while len(left):
         row = np.arange(len(left))
@@ -99,8 +103,7 @@ def merge_rows(pieces: list[bytes], byte_ids: np.ndarray, table: PairRanks) -> l
         best = ranks[row, at]
         done = best == NO_RANK
         if done.any():
-            for k in np.flatnonzero(done).tolist():
-                result[left[k]] = tokens[k][tokens[k] >= 0].astype(np.uint32)
+            final[left[done]] = tokens[done]
             left, tokens, ranks, after, before = (x[~done] for x in (left, tokens, ranks, after, before))
             continue
         gone = after[row, at]
@@ -112,7 +115,9 @@ def merge_rows(pieces: list[bytes], byte_ids: np.ndarray, table: PairRanks) -> l
         before[row, following] = at
         ranks[row, at] = table.find(best, tokens[row, following])
         ranks[row, leading] = table.find(tokens[row, leading], best)
-    return result
+    packed = final[final >= 0].astype("<u4").tobytes()
+    ends = 4 * np.cumsum((final >= 0).sum(axis=1))
+    return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
 
 class BytePairEncoder:
@@ -132,8 +137,8 @@ class BytePairEncoder:
             stop = start + 1
             while stop < len(ordered) and len(ordered[stop]) <= most and (stop - start) * len(ordered[stop]) < MATRIX_CELLS:
                 stop += 1
-            rows = merge_rows(ordered[start:stop], self.byte_ids, self.table)
-            found.update(zip(ordered[start:stop], (x.astype("<u4").tobytes() for x in rows), strict=True))
+            own = ordered[start:stop]
+            found.update(zip(own, merge_rows(own, self.byte_ids, self.table), strict=True))
             start = stop
         return found
 
@@ -186,10 +191,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document: token count and digests of the ids and of the decoded bytes.
 
-    ``vocabulary`` is a rank file; by default ``byte_bpe_multi_50k.tiktoken`` in
-    the folder that ``TOKENIZER_DIR`` names.
+    ``vocabulary`` names a rank file, see :func:`read_ranks`.
     """
-    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = read_ranks(vocabulary)
     encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
     return decode_ids(encoded, ranks).select(
         "doc_id",
