@@ -21,13 +21,13 @@ a third of all documents hold is shuffled once for each task, not for each copy.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.llm.cleanup import shuffle_files_removed
 from estatelens.llm.text_arrays import mix, text_slices, utf8
 from estatelens.session import checkpoint_dir
 
@@ -35,7 +35,6 @@ PASSAGE_BYTES = 50
 ANCHOR_BYTES = 24
 # Text for each bucket that is sorted in one go.
 BUCKET_BYTES = 8 << 20
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 RUNS = "bucket int, anchor array<bigint>, run array<bigint>, doc array<bigint>, start array<int>, n array<int>"
 RANGES = "doc_id long, start int, n int, settled boolean"
 
@@ -195,17 +194,6 @@ def cut_passages(length: int) -> Callable:
     return cut
 
 
-@contextmanager
-def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete each job's shuffle files when it ends, so that the steps' files do not add up."""
-    before = spark.conf.get(CLEAN_UP)
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(CLEAN_UP, before)
-
-
 def cut_repeats(spark: SparkSession, docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """Remove every byte of ``text`` that lies in ``length`` bytes which also start in a document with a smaller ``doc_id``.
 
