@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from estatelens.functions.text import (
     DECIMAL_TEXT,
@@ -26,10 +25,8 @@ from estatelens.functions.text import (
     strip_ws,
 )
 
-# Money is summed exactly as a decimal and only converted to double at the
-# end, so totals do not depend on the order rows are added in.
-MONEY_TYPE = DecimalType(38, 10)
-MONEY_SQL = "DECIMAL(38,10)"
+# Prices and areas are doubles, so that a number of any length is read.
+MONEY_SQL = "DOUBLE"
 
 # Date forms read from birth dates, in the order they are tried.
 _BIRTH_FORMS = (
@@ -102,7 +99,7 @@ def clean_text(raw: Column | str) -> Column:
     return strip_ws(null_tokens(raw))
 
 
-def decimal_text(c: Column | str, dtype=MONEY_TYPE) -> Column:
+def decimal_text(c: Column | str, dtype=MONEY_SQL) -> Column:
     """Read already-trimmed text that is plain decimal text, else null."""
     if isinstance(c, str):
         type_sql = dtype if isinstance(dtype, str) else dtype.simpleString()

@@ -43,6 +43,7 @@ WHITESPACE: str = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # A run of letters, or a run of anything else; title-casing works run by run.
 LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
+LETTERS_ONLY = r"^\p{L}+$"
 # Plain decimal text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -142,7 +143,7 @@ def title_equals(c: str, word: str) -> Column:
     s = sql_clean_text(sql_name(c))
     return F.expr(
         f"(concat(upper(substring({s}, 1, 1)), lower(substring({s}, 2))) = {sql_string(word)}"
-        f" AND {s} RLIKE {sql_string(chr(94) + chr(92) + 'p{L}+$')})"
+        f" AND {s} RLIKE {sql_string(LETTERS_ONLY)})"
     )
 
 

@@ -8,8 +8,7 @@ The plan is written so that the expensive parts scale:
   Its output is partitioned by client id, so the join with the rollup needs no
   further shuffle of the client rows.
 * The listing rollup is a single ``groupBy`` with partial aggregation, so the
-  few buyers that own a tenth of all lines cost nothing extra. Money is summed
-  as an exact decimal.
+  few buyers that own a tenth of all lines cost nothing extra.
 * The rollup is aggregated *before* the join with the clients, so the join
   sees one row per buyer on each side.
 * Imputation medians are scalar subqueries: Spark computes them once and
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.functions.parse import (
-    MONEY_TYPE,
     birth_date_text,
     clean_text,
     decimal_text,
@@ -143,8 +141,7 @@ def impute_score(clients: DataFrame, fill_value: Column | None = None) -> DataFr
 def sold_lines(raw: DataFrame) -> DataFrame:
     """Listing lines that count as purchases: status 'Sold' and a buyer reference.
 
-    Every copy of a repeated line is kept. Prices and areas stay exact decimals
-    here; :func:`clean_sold_listings` converts them for publication.
+    Every copy of a repeated line is kept.
     """
     ref = null_tokens("client_ref")
     passthrough = [c for c in ("transaction_date", "source_file", "received_at") if c in raw.columns]
@@ -159,8 +156,8 @@ def sold_lines(raw: DataFrame) -> DataFrame:
     return texts.select(
         "listing_id",
         "client_ref",
-        decimal_text("price_text", MONEY_TYPE).alias("price"),
-        decimal_text("area_text", MONEY_TYPE).alias("area"),
+        decimal_text("price_text").alias("price"),
+        decimal_text("area_text").alias("area"),
         "raw_category",
         *passthrough,
     )
@@ -171,8 +168,8 @@ def clean_sold_listings(raw: DataFrame) -> DataFrame:
     return sold_lines(raw).select(
         "listing_id",
         "client_ref",
-        F.col("price").cast("double").alias("sale_price"),
-        F.col("area").cast("double").alias("floor_area_sqft"),
+        F.col("price").alias("sale_price"),
+        F.col("area").alias("floor_area_sqft"),
         transaction_time("transaction_date").alias("transaction_date"),
         F.lit("Sold").alias("listing_status"),
         clean_label("raw_category").alias("unit_category"),
@@ -181,15 +178,15 @@ def clean_sold_listings(raw: DataFrame) -> DataFrame:
     )
 
 
-def rollup_partials(sold: DataFrame, key: str = "client_ref") -> DataFrame:
-    """Mergeable per-buyer sums: counts, exact sums, maxima and category sets.
+def rollup_partials(sold: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mergeable sums per buyer and ``by``: counts, sums, maxima and category sets.
 
     The category set holds the distinct raw spellings; they are normalised in
     :func:`finish_rollup`, once per buyer and spelling instead of once per line.
     These partials can be combined again with :func:`merge_partials`, which is
     what incremental and streaming maintenance rely on.
     """
-    return sold.groupBy(F.col(key).alias("client_id")).agg(
+    return sold.groupBy(F.col("client_ref").alias("client_id"), *by).agg(
         F.count("listing_id").alias("listings"),
         F.count("price").alias("priced"),
         F.sum("price").alias("price_sum"),
@@ -217,15 +214,15 @@ def finish_rollup(partials: DataFrame) -> DataFrame:
     """Turn per-buyer partials into the published rollup columns."""
 
     def mean(total: str, n: str) -> Column:
-        return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
+        return F.when(F.col(n) > 0, F.col(total) / F.col(n))
 
     return partials.select(
         "client_id",
         F.col("listings").cast("bigint").alias("num_properties"),
-        F.coalesce(F.col("price_sum"), F.lit(0)).cast("double").alias("total_investment"),
+        F.coalesce(F.col("price_sum"), F.lit(0.0)).alias("total_investment"),
         mean("price_sum", "priced").alias("avg_sale_price"),
         mean("area_sum", "sized").alias("avg_floor_area"),
-        F.col("price_max").cast("double").alias("max_sale_price"),
+        F.col("price_max").alias("max_sale_price"),
         F.expr(
             "array_join(array_sort(array_distinct(transform(categories, c -> "
             + sql_title(sql_strip("c"))

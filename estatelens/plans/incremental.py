@@ -3,65 +3,40 @@
 State, in a versioned folder (see :mod:`estatelens.sources.state`):
 
 * ``kept``: the raw client record with the lowest ``row_order`` per client id
-  seen so far (merging more rows is a ``min_by`` over old and new, so a lower
-  row that arrives later still wins);
-* ``partials``: per-buyer mergeable rollup sums of every sold line seen;
-* the metadata lists every batch already merged (client row ranges and
-  listing export files), so merging a batch twice changes nothing and a rerun
-  after a stop continues where the last committed version ended.
-
-The master table is derived from the state on demand; the medians used for
-imputation are those of all rows seen.
+  seen so far. Merging rows again changes nothing, and a lower row that arrives
+  later still wins.
+* ``partials``: mergeable rollup sums for each listing export file and buyer.
+  Merging a file replaces its share, so a file that has grown counts in full
+  and one that is merged twice counts once.
+* ``master``: the master table of all rows seen, with their medians.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import cleaning
-from estatelens.session import work_dir
+from estatelens.session import data_tag, work_dir
 from estatelens.sources.state import VersionedState
 from estatelens.sources.tables import Catalog
 
 
-def merge_clients(state: VersionedState, rows: DataFrame, batch_id: str) -> bool:
-    """Merge a chunk of raw client rows; returns False when the chunk was merged before."""
-    meta = state.meta()
-    merged = set(meta.get("merged", []))
-    if batch_id in merged:
-        return False
+def merge_clients(state: VersionedState, rows: DataFrame) -> None:
+    """Merge raw client rows: the first row per client wins, whenever it arrives."""
     kept = state.read("kept")
-    candidates = rows if kept is None else kept.unionByName(rows)
-    new_kept = cleaning.first_row_per_client(candidates)
-    tables = {"kept": new_kept}
+    state.commit({"kept": cleaning.first_row_per_client(rows if kept is None else kept.unionByName(rows))}, {})
+
+
+def merge_listings(state: VersionedState, lines: DataFrame) -> None:
+    """Merge whole listing export files, replacing what earlier merges of the same files counted."""
+    fresh = cleaning.rollup_partials(cleaning.sold_lines(lines), by=("source_file",))
     partials = state.read("partials")
     if partials is not None:
-        tables["partials"] = partials
-    state.commit(tables, {"merged": sorted(merged | {batch_id})})
-    return True
-
-
-def merge_listings(state: VersionedState, lines: DataFrame) -> list[str]:
-    """Merge listing lines, skipping export files merged before; returns the files merged now."""
-    meta = state.meta()
-    merged = set(meta.get("merged", []))
-    files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
-    new_files = [f for f in files if f"listings:{f}" not in merged]
-    if not new_files:
-        return []
-    fresh = cleaning.rollup_partials(cleaning.sold_lines(lines.where(F.col("source_file").isin(new_files))))
-    partials = state.read("partials")
-    combined = fresh if partials is None else cleaning.merge_partials(partials.unionByName(fresh))
-    tables = {"partials": combined}
-    kept = state.read("kept")
-    if kept is not None:
-        tables["kept"] = kept
-    state.commit(tables, {"merged": sorted(merged | {f"listings:{f}" for f in new_files})})
-    return new_files
+        files = lines.select("source_file").distinct()
+        fresh = partials.join(files, "source_file", "left_anti").unionByName(fresh)
+    state.commit({"partials": fresh}, {})
 
 
 def current_master(spark: SparkSession, state: VersionedState, client_template: DataFrame) -> DataFrame:
@@ -71,7 +46,7 @@ def current_master(spark: SparkSession, state: VersionedState, client_template:
         kept = spark.createDataFrame([], client_template.schema)
     partials = state.read("partials")
     rollup = (
-        cleaning.finish_rollup(partials)
+        cleaning.finish_rollup(cleaning.merge_partials(partials))
         if partials is not None
         else cleaning.buyer_rollup(spark.createDataFrame([], _LISTING_DDL))
     )
@@ -86,9 +61,9 @@ _LISTING_DDL = (
 
 
 def incremental_master_upsert(spark: SparkSession, data_dir: str, client_chunks: int = 3, listing_groups: int = 4) -> DataFrame:
-    """Merge the exports batch by batch (client row ranges, groups of listing files), then return the master."""
+    """Merge the exports batch by batch (client row ranges, groups of listing files), then store and return the master."""
     cat = Catalog(spark, data_dir)
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = data_tag(data_dir)
     state = VersionedState(spark, work_dir(spark, f"incremental/master-{tag}"))
     clients = cat.buyer_records()
     lines = cat.property_listings()
@@ -99,10 +74,8 @@ def incremental_master_upsert(spark: SparkSession, data_dir: str, client_chunks:
         for i in reversed(range(client_chunks)):
             start, stop = lo + i * step, lo + (i + 1) * step
             chunk = clients.where((F.col("row_order") >= start) & (F.col("row_order") < stop))
-            merge_clients(state, chunk, f"clients:{start}-{stop}")
-            if i < listing_groups:
-                group = lines.where(F.pmod(F.xxhash64("source_file"), F.lit(listing_groups)) == i)
-                merge_listings(state, group)
+            merge_clients(state, chunk)
     for g in range(listing_groups):
         merge_listings(state, lines.where(F.pmod(F.xxhash64("source_file"), F.lit(listing_groups)) == g))
-    return current_master(spark, state, clients)
+    state.commit({"master": current_master(spark, state, clients)}, {})
+    return state.read("master")

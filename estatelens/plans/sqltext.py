@@ -37,7 +37,7 @@ def upper_label(x: str) -> str:
     return f"upper({strip(tok(x))})"
 
 
-def dec(s: str, typ: str = "DECIMAL(38,10)") -> str:
+def dec(s: str, typ: str = "DOUBLE") -> str:
     return f"(CASE WHEN regexp_full_match({s}, '{DECIMAL_RX}') THEN TRY_CAST({s} AS {typ}) END)"
 
 

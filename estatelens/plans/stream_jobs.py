@@ -6,27 +6,27 @@ keyed by the data folder, so running it again resumes instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.operators import cleaning
 from estatelens.plans import sqltext as _q
-from estatelens.session import work_dir
+from estatelens.session import data_tag, work_dir
 from estatelens.sources.tables import Catalog
 from estatelens.streaming import clients, listings
 
 
 def _dirs(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = data_tag(data_dir)
     return work_dir(spark, f"streams/{name}-{tag}")
 
 
 def stream_buyer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer rollup maintained from listing lines read as a stream; late lines still count."""
     base = _dirs(spark, data_dir, "buyer_rollup")
-    lines = listings.listing_stream(spark, data_dir, "property_listings.parquet")
+    lines = listings.listing_stream(spark, Catalog(spark, data_dir).path("property_listings"))
     query = listings.start_rollup_stream(lines, os.path.join(base, "table"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return listings.read_rollup(spark, os.path.join(base, "table"))
@@ -35,7 +35,7 @@ def stream_buyer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing lines whose price, area or date text is present but unreadable, with the reasons."""
     base = _dirs(spark, data_dir, "listing_validation")
-    lines = listings.listing_stream(spark, data_dir, "property_listings.parquet")
+    lines = listings.listing_stream(spark, Catalog(spark, data_dir).path("property_listings"))
     query = listings.start_validation_stream(
         lines, os.path.join(base, "clean"), os.path.join(base, "quarantine"), os.path.join(base, "checkpoint")
     )
@@ -47,8 +47,13 @@ def stream_score_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client records scored with the saved model as they arrive; first record per client wins."""
     base = _dirs(spark, data_dir, "score_new_buyers")
     cat = Catalog(spark, data_dir)
-    rollup = cleaning.buyer_rollup(cat.property_listings())
-    records = clients.client_stream(spark, data_dir, "buyer_records.parquet")
+    # Every micro-batch joins the rollup and may need the medians, so both are computed once.
+    rollup = cleaning.buyer_rollup(cat.property_listings()).checkpoint()
+    medians = cleaning.parsed_clients(cat.buyer_records()).select(
+        F.median("satisfaction_score").alias("satisfaction_score"),
+        F.median(cleaning.clipped_age("date_of_birth")).alias("age"),
+    )
+    records = clients.client_stream(spark, cat.path("buyer_records"))
     query = clients.start_scoring_stream(
         records,
         rollup,
@@ -57,6 +62,7 @@ def stream_score_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
         cat.cluster_centroids(),
         os.path.join(base, "table"),
         os.path.join(base, "checkpoint"),
+        medians=medians.first().asDict(),
     )
     query.awaitTermination()
     return clients.read_scores(spark, os.path.join(base, "table"))

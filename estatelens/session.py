@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -48,6 +49,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def data_tag(data_dir: str) -> str:
+    """A short name for a data folder's address, the same wherever the job starts."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A named folder for state or published tables under the checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)

@@ -1,8 +1,8 @@
 """Versioned state tables for incremental and streaming maintenance.
 
 A state folder holds numbered versions ``v=<n>``. A version is a set of
-Parquet tables plus a small metadata record ``_COMMITTED`` written last; a
-version without it is an interrupted write and is ignored. Readers always take
+Parquet tables plus a small metadata record ``_COMMITTED`` written last, which
+also says where tables lie that the version left unchanged; a version without it is an interrupted write and is ignored. Readers always take
 the newest committed version, so a job that stops at any point leaves the
 previous state intact, and rerunning it continues from there. Older versions
 are kept (they are the table's history) and can be expired by the operator.
@@ -63,17 +63,18 @@ class VersionedState:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        path = os.path.join(self.version_dir(version), name)
-        return self.spark.read.parquet(path) if self._exists(path) else None
+        home = self.meta(version).get("tables", {}).get(name)
+        return None if home is None else self.spark.read.parquet(os.path.join(self.version_dir(home), name))
 
     def commit(self, tables: dict[str, DataFrame], meta: dict) -> int:
-        """Write ``tables`` as the next version, then its marker."""
+        """Write ``tables`` as the next version, then its marker; other tables stay as they were."""
         latest = self.latest()
         version = 0 if latest is None else latest + 1
         base = self.version_dir(version)
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(os.path.join(base, name))
-        payload = json.dumps({**meta, "version": version}, default=str)
+        homes = self.meta(latest).get("tables", {}) | dict.fromkeys(tables, version)
+        payload = json.dumps({**meta, "version": version, "tables": homes}, default=str)
         self.spark.createDataFrame([(payload,)], "m string").coalesce(1).write.mode("overwrite").text(
             os.path.join(base, MARKER)
         )

@@ -100,6 +100,17 @@ def read_raw(
     return as_text(require_columns(df, required, table))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The address of a table for a streaming reader, be it one file or a folder of parts.
+
+    Streaming readers take a plain path for a folder only; a single file needs a
+    pattern, here one that matches nothing else.
+    """
+    address = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = address.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if files.getFileStatus(address).isFile() else path
+
+
 class Catalog:
     """Locates the input tables of one data folder: ``<folder>/<name>.parquet``."""
 

@@ -21,6 +21,7 @@ from estatelens.operators.features import FeatureState
 from estatelens.operators.scoring import Centroids, assign_from_columns
 from estatelens.operators.segmentation import SCORE_COLUMNS
 from estatelens.sources.state import VersionedState
+from estatelens.sources.tables import stream_path
 
 CLIENTS_SCHEMA = (
     "row_order bigint, client_id string, client_type string, gender string, country string, "
@@ -30,15 +31,12 @@ CLIENTS_SCHEMA = (
 SCORES_DDL = "row_order bigint, client_id string, cluster int, segment_id int, segment_name string, distance double"
 
 
-class MissingFillValueError(ValueError):
-    """Streaming scoring needs saved fill values for age and satisfaction."""
-
-
-def client_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(CLIENTS_SCHEMA).option("pathGlobFilter", pattern)
+def client_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Client records of ``table`` (a folder where files arrive, or one file) as a stream."""
+    reader = spark.readStream.schema(CLIENTS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(stream_path(spark, table))
 
 
 def first_records(records: DataFrame) -> DataFrame:
@@ -50,19 +48,22 @@ def first_records(records: DataFrame) -> DataFrame:
     )
 
 
-def score_records(kept: DataFrame, rollup: DataFrame, scalers: DataFrame, vocab: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Score kept raw client records with the saved feature state and centroids."""
+def score_records(
+    kept: DataFrame, rollup: DataFrame, scalers: DataFrame, vocab: DataFrame, centroids: DataFrame, medians: dict[str, float]
+) -> DataFrame:
+    """Score kept raw client records with the saved feature state and centroids.
+
+    ``medians`` fills ages and scores for which the state saves no fill value.
+    """
     state = FeatureState.from_saved(scalers, vocab)
-    fills = dict(state.fills)
-    if fills.get("age") is None or fills.get("satisfaction_score") is None:
-        raise MissingFillValueError("saved fill values for age and satisfaction_score are required")
+    fills = medians | {k: v for k, v in dict(state.fills).items() if v is not None}
     clients = normalise_clients(kept.select(*[c.split()[0] for c in CLIENTS_SCHEMA.split(", ")])).fillna(
         {c: UNKNOWN for c in UNKNOWN_FILLED}
     )
     master = join_master(clients, rollup).withColumns(
         {
-            "satisfaction_score": F.coalesce(F.col("satisfaction_score"), F.lit(float(fills["satisfaction_score"]))),
-            "age": F.coalesce(F.col("age"), F.lit(float(fills["age"]))),
+            "satisfaction_score": F.coalesce(F.col("satisfaction_score"), F.lit(fills.get("satisfaction_score")).cast("double")),
+            "age": F.coalesce(F.col("age"), F.lit(fills.get("age")).cast("double")),
         }
     )
     model = Centroids.from_table(centroids)
@@ -70,11 +71,12 @@ def score_records(kept: DataFrame, rollup: DataFrame, scalers: DataFrame, vocab:
     return assign_from_columns(master, state, model).select(*SCORE_COLUMNS)
 
 
-def _merge_scores(state: VersionedState, rollup, scalers, vocab, centroids):
+def _merge_scores(state: VersionedState, rollup, scalers, vocab, centroids, medians):
     def merge(updated: DataFrame, batch_id: int) -> None:
         if state.meta().get("batch_id", -1) >= batch_id:
             return
-        scored = score_records(updated, rollup, scalers, vocab, centroids)
+        updated = updated.persist()
+        scored = score_records(updated, rollup, scalers, vocab, centroids, medians)
         current = state.read("scores")
         if current is not None:
             kept = current.join(
@@ -84,6 +86,7 @@ def _merge_scores(state: VersionedState, rollup, scalers, vocab, centroids):
             )
             scored = kept.unionByName(scored)
         state.commit({"scores": scored}, {"batch_id": batch_id})
+        updated.unpersist()
 
     return merge
 
@@ -97,14 +100,16 @@ def start_scoring_stream(
     state_dir: str,
     checkpoint: str,
     available_now: bool = True,
+    medians: dict[str, float] | None = None,
 ):
+    """Start scoring; ``medians`` (``age``, ``satisfaction_score``) stands in for fill values that are not saved."""
     spark = records.sparkSession
     state = VersionedState(spark, state_dir)
     writer = (
         first_records(records)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_scores(state, rollup, scalers, vocab, centroids))
+        .foreachBatch(_merge_scores(state, rollup, scalers, vocab, centroids, medians or {}))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -13,6 +13,7 @@ unreadable and appends it to a clean or a quarantine table per micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from estatelens.functions.parse import area_value, money_value, transaction_time
 from estatelens.functions.text import is_missing_token
 from estatelens.operators.cleaning import finish_rollup, rollup_partials, sold_lines
 from estatelens.sources.state import VersionedState
+from estatelens.sources.tables import stream_path
 
 LISTINGS_SCHEMA = (
     "listing_id bigint, client_ref string, sale_price string, floor_area_sqft string, "
@@ -29,12 +31,12 @@ LISTINGS_SCHEMA = (
 PARTIAL_COLUMNS = ("client_id", "listings", "priced", "price_sum", "price_max", "sized", "area_sum", "categories")
 
 
-def listing_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Listing export files arriving in ``source_dir`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(LISTINGS_SCHEMA).option("pathGlobFilter", pattern)
+def listing_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Listing lines of ``table`` (a folder where files arrive, or one file) as a stream, oldest files first."""
+    reader = spark.readStream.schema(LISTINGS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(stream_path(spark, table))
 
 
 def _merge_rollup(state: VersionedState):
@@ -42,13 +44,14 @@ def _merge_rollup(state: VersionedState):
         if state.meta().get("batch_id", -1) >= batch_id:
             return
         current = state.read("partials")
-        fresh = updated.select(*PARTIAL_COLUMNS)
+        fresh = updated.select(*PARTIAL_COLUMNS).persist()
         if current is None:
             merged = fresh
         else:
             kept = current.join(fresh.select("client_id"), "client_id", "left_anti")
             merged = kept.unionByName(fresh)
         state.commit({"partials": merged}, {"batch_id": batch_id})
+        fresh.unpersist()
 
     return merge
 
@@ -76,8 +79,8 @@ def read_rollup(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 _PARTIAL_DDL = (
-    "client_id string, listings bigint, priced bigint, price_sum decimal(38,10), "
-    "price_max decimal(38,10), sized bigint, area_sum decimal(38,10), categories array<string>"
+    "client_id string, listings bigint, priced bigint, price_sum double, "
+    "price_max double, sized bigint, area_sum double, categories array<string>"
 )
 
 
@@ -126,8 +129,10 @@ QUARANTINE_DDL = "listing_id bigint, client_ref string, source_file string, rece
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    cols = [c.split()[0] for c in QUARANTINE_DDL.split(", ")]
+    """All quarantined lines; none if no batch has been written yet."""
     try:
-        return spark.read.parquet(quarantine_dir).select(*cols)
-    except Exception:
+        return spark.read.schema(QUARANTINE_DDL).parquet(quarantine_dir).drop("batch")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], QUARANTINE_DDL)

@@ -164,17 +164,30 @@ def test_warm_start_rounds_match_brute_force(spark):
     assert np.allclose(fit.inertia, want)
 
 
+def profile(cluster, corporate, investors, investment, satisfaction, loans):
+    """A made-up cluster profile."""
+    return {
+        "cluster": cluster,
+        "corporate_rate": corporate,
+        "investment_rate": investors,
+        "avg_investment": investment,
+        "avg_satisfaction": satisfaction,
+        "loan_rate": loans,
+    }
+
+
+# Medians: 0.25, 0.3, 250, 3.5 and 0.25. Clusters 0 and 3 pass the corporate test, and 3 has the higher
+# investment; then 1 beats 2 as investor, 2 is the satisfied one, and 0 is left for the first-time buyers.
 PROFILES = [
-    # Made-up cluster profiles for the naming rules.
-    dict(cluster=0, corporate_rate=0.12, investment_rate=0.280, avg_investment=1461678.00, avg_satisfaction=2.96, loan_rate=0.372),
-    dict(cluster=1, corporate_rate=0.08, investment_rate=0.062, avg_investment=1581201.03, avg_satisfaction=3.32, loan_rate=0.279),
-    dict(cluster=2, corporate_rate=0.11, investment_rate=1.000, avg_investment=1108856.75, avg_satisfaction=2.96, loan_rate=0.384),
-    dict(cluster=3, corporate_rate=0.09, investment_rate=0.000, avg_investment=1005931.30, avg_satisfaction=2.95, loan_rate=0.410),
+    profile(0, 0.5, 0.2, 100.0, 3.0, 0.1),
+    profile(1, 0.1, 0.9, 400.0, 2.0, 0.2),
+    profile(2, 0.2, 0.4, 300.0, 5.0, 0.3),
+    profile(3, 0.3, 0.1, 200.0, 4.0, 0.6),
 ]
 
 
 def test_naming_rules_on_four_profiles():
-    assert naming.name_clusters(PROFILES) == {0: 2, 1: 0, 2: 3, 3: 1}
+    assert naming.name_clusters(PROFILES) == {0: 1, 1: 0, 2: 3, 3: 2}
 
 
 def test_naming_with_fewer_clusters_uses_no_name_twice():
