@@ -59,8 +59,6 @@ NOT_JOBS = {
     "run_training",
     "record_frame",
     "retrain_if_changed",
-    "publish_segmented_clients",
-    "publish_master_table",
     "merge_clients",
     "merge_listings",
     "current_master",

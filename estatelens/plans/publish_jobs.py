@@ -1,32 +1,49 @@
-"""Publishing the segmented client table and reading it back for reporting."""
+"""Jobs that publish their result: written as tables first, then returned as read back.
+
+Each run writes new tables and a run record, which replaces the earlier
+publication for every reader.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from estatelens.operators import reports
-from estatelens.plans.segment_jobs import segmented_clients
-from estatelens.plans.training import publication_dir
+from estatelens.operators import features, reports
+from estatelens.operators.features import FeatureState
+from estatelens.plans import cleaning_jobs, segment_jobs
+from estatelens.plans.training import publication_dir, saved_state_tables
 from estatelens.sources import published
-from estatelens.sources.tables import Catalog
 
 
-def publish_segmented_clients(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the segmented table and its segment summary, then the run record (completion marker)."""
-    seg = segmented_clients(spark, data_dir)
-    return published.publish_segmented(spark, seg, reports.segment_summary(seg), out_dir)
+def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the master table; its row and column counts go into the run record."""
+    out = publication_dir(spark, data_dir, "master")
+    published.publish_tables(spark, {"master": cleaning_jobs.master_table(spark, data_dir)}, out)
+    return published.read_published(spark, out, "master")
 
 
-def reload_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the segmented table, then read it back with its declared schema for reporting."""
+def segmented_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the segmented client table and its segment summary, the input of all reports."""
     out = publication_dir(spark, data_dir, "segmented")
-    publish_segmented_clients(spark, data_dir, out)
+    published.publish_segmented(spark, segment_jobs.segmented_clients(spark, data_dir), reports.segment_summary, out)
     return published.read_published(spark, out, "segmented", published.SEGMENTED_SCHEMA)
 
 
-def publish_master_table(spark: SparkSession, data_dir: str, path: str) -> tuple[int, int]:
-    """Write the master table to ``path``, replacing an earlier one; returns (rows, columns)."""
-    from estatelens.operators import cleaning
-
-    cat = Catalog(spark, data_dir)
-    return published.write_master(cleaning.build_master(cat.buyer_records(), cat.property_listings()), path)
+def reload_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the segmented clients, then read the newest publication back with its declared schema."""
+    segmented_clients(spark, data_dir)
+    return published.read_published(spark, publication_dir(spark, data_dir, "segmented"), "segmented", published.SEGMENTED_SCHEMA)
+
+
+def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit scaling and category codes on the master table, and save them in the layout that scoring reads."""
+    master = cleaning_jobs.master_table(spark, data_dir).persist()
+    fitted = features.fit_feature_state(master).persist()
+    fills = master.agg(F.median("age").alias("age"), F.median("satisfaction_score").alias("satisfaction_score")).first().asDict()
+    scalers, vocabulary = saved_state_tables(spark, FeatureState.from_state_table(fitted), fills)
+    out = publication_dir(spark, data_dir, "feature_state")
+    published.publish_tables(spark, {"feature_state": fitted, "feature_scalers": scalers, "feature_vocab": vocabulary}, out)
+    fitted.unpersist()
+    master.unpersist()
+    return published.read_published(spark, out, "feature_state")

@@ -71,3 +71,12 @@ def _close(x, y):
         elif u != v:
             return False
     return True
+
+
+def assert_equal_frames(got, expected):
+    """Same rows in any order; floating-point sums may differ in their last digits."""
+    assert got.columns == expected.columns
+    a, b = (rows([tuple(r) for r in df.collect()], 3) for df in (got, expected))
+    assert len(a) == len(b)
+    for x, y in zip(a, b, strict=True):
+        assert all(math.isclose(u, v, rel_tol=1e-9, abs_tol=0.0011) if isinstance(u, float) and isinstance(v, float) else u == v for u, v in zip(x, y, strict=True)), (x, y)

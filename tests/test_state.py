@@ -13,11 +13,7 @@ from estatelens.sources import published
 from estatelens.sources.state import VersionedState
 from estatelens.sources.tables import Catalog
 from estatelens.streaming import clients, listings
-from tests.oracle import assert_same, rows
-
-
-def _rows(df):
-    return rows([tuple(r) for r in df.collect()], 9)
+from tests.oracle import assert_equal_frames, assert_same
 
 
 def test_reload_returns_published_rows_and_needs_the_marker(spark, small_dir, scratch_dir):
@@ -27,11 +23,11 @@ def test_reload_returns_published_rows_and_needs_the_marker(spark, small_dir, sc
     with pytest.raises(published.PublicationIncompleteError):
         published.read_published(spark, scratch_dir, "segmented", published.SEGMENTED_SCHEMA)
     seg = segmented_clients(spark, small_dir)
-    record = published.publish_segmented(spark, seg, reports.segment_summary(seg), scratch_dir)
+    record = published.publish_segmented(spark, seg, reports.segment_summary, scratch_dir)
     back = published.read_published(spark, scratch_dir, "segmented", published.SEGMENTED_SCHEMA)
     assert record["rows"] == back.count()
     assert back.schema.simpleString() == seg.schema.simpleString()
-    assert _rows(back) == _rows(seg)
+    assert_equal_frames(back, seg)
     assert back.where(F.col("unit_categories") == "None").count() == seg.where(F.col("unit_categories") == "None").count()
 
 
@@ -45,15 +41,17 @@ def test_incremental_merges_in_any_order_and_repeat(spark, odd_dir, scratch_dir)
     earlier = raw_c.where(F.col("row_order") <= mid)
     files = sorted(r[0] for r in raw_l.select("source_file").distinct().collect())
     half = files[: len(files) // 2]
-    assert incremental.merge_clients(state, later, "late")
-    assert incremental.merge_listings(state, raw_l.where(F.col("source_file").isin(half)))
-    assert incremental.merge_clients(state, earlier, "early")
-    # Repeats are ignored: the same client chunk and the same files again.
-    assert not incremental.merge_clients(state, earlier, "early")
-    assert incremental.merge_listings(state, raw_l.where(F.col("source_file").isin(half))) == []
-    assert incremental.merge_listings(state, raw_l)  # the rest, with the first half again
+    first_half = raw_l.where(F.col("source_file").isin(half))
+    incremental.merge_clients(state, later)
+    # A file that has grown since it was merged counts in full.
+    incremental.merge_listings(state, first_half.where(F.col("listing_id") % 2 == 0))
+    incremental.merge_listings(state, first_half)
+    incremental.merge_clients(state, earlier.where(F.col("row_order") % 2 == 0))
+    incremental.merge_clients(state, earlier)
+    incremental.merge_listings(state, raw_l)  # the rest, with the first half again
+    incremental.merge_clients(state, earlier)
     master = incremental.current_master(spark, state, raw_c)
-    assert _rows(master) == _rows(cleaning_jobs.master_table(spark, odd_dir))
+    assert_equal_frames(master, cleaning_jobs.master_table(spark, odd_dir))
 
 
 def test_stream_rollup_resumes_as_files_arrive(spark, odd_dir, scratch_dir):
@@ -77,13 +75,13 @@ def test_stream_rollup_resumes_as_files_arrive(spark, odd_dir, scratch_dir):
     run()
     run()
     got = listings.read_rollup(spark, os.path.join(base, "table"))
-    assert _rows(got) == _rows(cleaning.buyer_rollup(raw))
+    assert_equal_frames(got, cleaning.buyer_rollup(raw))
 
 
 def test_validation_stream_matches_reference_sql(spark, odd_dir, scratch_dir):
     from estatelens.plans.stream_jobs import LISTING_VALIDATION_SQL
 
-    lines = listings.listing_stream(spark, odd_dir, "property_listings.parquet")
+    lines = listings.listing_stream(spark, os.path.join(odd_dir, "property_listings.parquet"))
     q = listings.start_validation_stream(
         lines, os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine"), os.path.join(scratch_dir, "cp")
     )
@@ -115,4 +113,58 @@ def test_scoring_stream_keeps_lowest_row_when_it_arrives_late(spark, small_dir,
     )
     q.awaitTermination()
     got = clients.read_scores(spark, os.path.join(scratch_dir, "scores"))
-    assert _rows(got) == _rows(assign_saved_segments(spark, small_dir))
+    assert_equal_frames(got, assign_saved_segments(spark, small_dir))
+
+
+def _stored_as_folders(spark, source, folder):
+    """A copy of all tables where every table is a folder of several parts."""
+    for name in ("buyer_records", "property_listings", "feature_scalers", "feature_vocab", "cluster_centroids"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_registered_streams_equal_batch_jobs_for_files_and_folders(spark, small_dir, scratch_dir):
+    from estatelens.plans import segment_jobs, stream_jobs
+
+    for data_dir in (small_dir, _stored_as_folders(spark, small_dir, scratch_dir)):
+        assert_equal_frames(stream_jobs.stream_buyer_rollup(spark, data_dir), cleaning_jobs.buyer_rollup(spark, small_dir))
+        assert_equal_frames(stream_jobs.stream_score_new_buyers(spark, data_dir), segment_jobs.assign_saved_segments(spark, small_dir))
+        assert stream_jobs.stream_listing_validation(spark, data_dir).count() > 0
+
+
+def test_incremental_master_follows_exports_that_grow(spark, small_dir, scratch_dir):
+    clients = spark.read.parquet(os.path.join(small_dir, "buyer_records.parquet"))
+    lines = spark.read.parquet(os.path.join(small_dir, "property_listings.parquet"))
+    for share in (2, 1):
+        for table, name, key in ((clients, "buyer_records", "row_order"), (lines, "property_listings", "listing_id")):
+            part = table.where(F.coalesce(F.col(key), F.lit(0)) % share == 0)
+            part.write.mode("overwrite").parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+        master = incremental.incremental_master_upsert(spark, scratch_dir)
+        assert_equal_frames(master, cleaning_jobs.master_table(spark, scratch_dir))
+
+
+def test_publishing_jobs_write_what_they_return(spark, small_dir):
+    from estatelens.plans import publish_jobs, segment_jobs
+    from estatelens.plans.training import publication_dir
+
+    def written(job, name, expected):
+        records = []
+        for _ in range(2):
+            assert_equal_frames(job(spark, small_dir), expected)
+            folder = publication_dir(spark, small_dir, name)
+            records.append(published.read_run_record(spark, folder)["run_id"])
+            assert_equal_frames(published.read_published(spark, folder, name), expected)
+        assert records[0] < records[1]  # the second run replaces the first
+
+    written(publish_jobs.build_master_table, "master", cleaning_jobs.master_table(spark, small_dir))
+    written(publish_jobs.segmented_clients, "segmented", segment_jobs.segmented_clients(spark, small_dir))
+    written(publish_jobs.fit_feature_state, "feature_state", segment_jobs.fit_feature_state(spark, small_dir))
+    state = published.read_published(spark, publication_dir(spark, small_dir, "feature_state"), "feature_scalers")
+    assert state.where("fill_value is not null").count() == 2
+
+
+def test_tables_without_a_run_record_are_not_read(spark, small_dir, scratch_dir):
+    table = spark.range(3)
+    published.write_table(table, scratch_dir, published.new_run_id(), "segmented")
+    with pytest.raises(published.PublicationIncompleteError):
+        published.read_published(spark, scratch_dir, "segmented")
