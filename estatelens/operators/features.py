@@ -243,3 +243,24 @@ def with_features(
     staged = master.withColumns({inputs[k]: v for k, v in (overrides or {}).items()}) if overrides else master
     vector = F.expr("array(" + ", ".join(feature_sql(state, inputs)) + ")")
     return staged.withColumn(name, vector).drop(*inputs.values())
+
+
+def drift(master: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Compare the saved scaling with the master rows' own mean and deviation, feature by feature.
+
+    ``shift`` is the move of the mean in saved deviations. A saved feature that
+    the master table does not scale, and an empty master table, give nulls.
+    """
+    figures = master.agg(
+        *[F.struct(F.avg(c).alias("current_mean"), F.stddev_pop(c).alias("current_scale")).alias(c) for c in NUMERIC_FEATURES]
+    )
+    current = figures.select(F.explode(F.create_map(*[x for c in NUMERIC_FEATURES for x in (F.lit(c), F.col(c))])).alias("feature", "now"))
+    unit = F.when(F.col("scale") == 0, 1.0).otherwise(F.col("scale"))
+    return scalers.select("feature", "mean", "scale").join(current, "feature", "left").select(
+        "feature",
+        F.col("mean").alias("saved_mean"),
+        F.col("scale").alias("saved_scale"),
+        "now.current_mean",
+        "now.current_scale",
+        ((F.col("now.current_mean") - F.col("mean")) / unit).alias("shift"),
+    )

@@ -74,7 +74,9 @@ def raw_quality(raw: DataFrame, table: str) -> DataFrame:
             )
         ).alias("p")
     ).select("p.*")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    # A row that counts nothing for each column, so that an empty table reports them all.
+    columns = raw.sparkSession.createDataFrame([(c, None, 0) for c in raw.columns], "column_name string, value string, n long")
+    per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n")).union(columns)
     is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
     tokens = F.when(is_text & is_missing_token("value"), F.col("n")).otherwise(0)
     unreadable = F.lit(0)

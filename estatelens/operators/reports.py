@@ -257,3 +257,27 @@ def cluster_profiles(segmented: DataFrame) -> DataFrame:
         F.avg("loan_applied_flag").alias("loan_rate"),
         F.avg("num_properties").alias("avg_properties"),
     )
+
+
+def unit_preferences(clients: DataFrame, sold: DataFrame) -> DataFrame:
+    """Which unit categories the clients of each segment buy, and at what price.
+
+    ``clients`` has one row per ``client_id`` with its ``segment_name``; ``sold``
+    holds cleaned sold lines. Lines are summed per buyer and category before they
+    meet the clients, so a buyer with very many lines is one row there.
+    """
+    per_buyer = sold.where("unit_category is not null").groupBy(F.col("client_ref").alias("client_id"), "unit_category").agg(
+        F.count("*").alias("lines"), F.sum("sale_price").alias("price"), F.count("sale_price").alias("priced")
+    )
+    totals = per_buyer.join(clients, "client_id").groupBy("segment_name", "unit_category").agg(
+        F.sum("lines").alias("purchases"), F.count("*").alias("buyers"), F.sum("price").alias("price"), F.sum("priced").alias("priced")
+    )
+    segment = F.sum("purchases").over(Window.partitionBy("segment_name"))
+    return totals.select(
+        "segment_name",
+        "unit_category",
+        "purchases",
+        "buyers",
+        (F.col("purchases") * 100.0 / segment).alias("share_pct"),
+        F.when(F.col("priced") > 0, F.col("price") / F.col("priced")).alias("avg_price"),
+    )

@@ -15,16 +15,21 @@ from estatelens.operators.segmentation import SCORE_COLUMNS, segment_clients
 from estatelens.plans.cleaning_jobs import MASTER_CTES
 from estatelens.plans.cleaning_jobs import MASTER_TABLE_SQL as MASTER_TABLE_SQL_REF
 from estatelens.plans import sqltext as q
-from estatelens.sources.tables import Catalog
+from estatelens.sources.tables import CLIENT_COLUMNS, Catalog
 
 # Segment used by the single-segment reports when none is given.
 DEFAULT_SEGMENT = "Global Investors"
 
 
-def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Master rows with the saved model's cluster, segment and distance (internal)."""
+def segmented(spark: SparkSession, data_dir: str, extra_columns: bool = False) -> DataFrame:
+    """Master rows with the saved model's cluster, segment and distance (internal).
+
+    Unless asked for, columns that no job uses, such as long notes, are dropped
+    before the first row per client is chosen.
+    """
     cat = Catalog(spark, data_dir)
-    pre, medians = cleaning.master_parts(cat.buyer_records(), cat.property_listings())
+    clients = cat.buyer_records()
+    pre, medians = cleaning.master_parts(clients if extra_columns else clients.select(*CLIENT_COLUMNS), cat.property_listings())
     return segment_clients(
         pre, cat.feature_scalers(), cat.feature_vocab(), cat.cluster_centroids(), medians=medians
     )
@@ -32,7 +37,7 @@ def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmented_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every master row with its saved-model cluster and segment: the input of the reports."""
-    return segmented(spark, data_dir).drop("distance")
+    return segmented(spark, data_dir, extra_columns=True).drop("distance")
 
 
 def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +61,14 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inertia_saved_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster squared distances to the saved centroids, per cluster and overall."""
-    scored = segmented(spark, data_dir).withColumn("d2", F.col("distance") * F.col("distance"))
-    return scored.rollup("cluster").agg(
-        F.count("*").alias("buyers"), F.sum("d2").alias("inertia")
+    squared = F.col("distance") * F.col("distance")
+    clusters = segmented(spark, data_dir).groupBy("cluster").agg(F.count("*").alias("buyers"), F.sum(squared).alias("inertia"))
+    # The added row keeps the overall figures when there are no clients.
+    nobody = spark.range(1).select(F.lit(None).cast("int"), F.lit(0).cast("long"), F.lit(0.0))
+    totals = clusters.union(nobody).rollup("cluster").agg(
+        F.sum("buyers").alias("buyers"), F.sum("inertia").alias("inertia"), F.grouping_id().alias("overall")
     )
+    return totals.where("cluster is not null or overall = 1").drop("overall")
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +100,20 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(vocab, cond, "left_anti")
 
 
+def segment_unit_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and unit category: purchases, buyers, share of the segment's purchases and mean price."""
+    sold = cleaning.clean_sold_listings(Catalog(spark, data_dir).property_listings())
+    clients = segmented(spark, data_dir).select("client_id", "segment_name")
+    return reports.unit_preferences(clients, sold)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation of every scaled feature now and when the saved model was fitted."""
+    cat = Catalog(spark, data_dir)
+    master = cleaning.build_master(cat.buyer_records().select(*CLIENT_COLUMNS), cat.property_listings())
+    return features.drift(master, cat.feature_scalers())
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved-model cluster: the measures segment naming uses."""
     return reports.cluster_profiles(segmented(spark, data_dir))
@@ -106,13 +129,13 @@ def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kept(spark, data_dir, country=None, region=None, acquisition_purpose=None, client_type=None):
     return reports.apply_filters(
-        segmented_clients(spark, data_dir), country, region, acquisition_purpose, client_type
+        segmented(spark, data_dir), country, region, acquisition_purpose, client_type
     )
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment profile with rounded means and the most common labels."""
-    return reports.segment_summary(segmented_clients(spark, data_dir))
+    return reports.segment_summary(segmented(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
@@ -195,7 +218,7 @@ def financing_breakdown(
 
 def filter_domains(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Filter choices over all rows and the segments left after filtering."""
-    return reports.filter_domains(segmented_clients(spark, data_dir), **filters)
+    return reports.filter_domains(segmented(spark, data_dir), **filters)
 
 
 def segment_detail_preview(
@@ -510,3 +533,21 @@ NAME_SEGMENTS_SQL = (
     "WHEN 2 THEN 'Corporate Buyers' WHEN 3 THEN 'Luxury Investors' END AS segment_name\n"
     "FROM profiles p LEFT JOIN named n USING (cluster)"
 )
+
+SEGMENT_UNIT_PREFERENCES_SQL = f"""WITH {SEGMENTED_CTES},
+purchases AS (
+  SELECT s.segment_name, {q.label('l.unit_category')} AS unit_category, s.client_id, {q.money('l.sale_price')} AS price
+  FROM property_listings l JOIN segmented s ON {q.tok('l.client_ref')} = s.client_id
+  WHERE {q.label('l.listing_status')} = 'Sold' AND {q.tok('l.unit_category')} IS NOT NULL
+)
+SELECT segment_name, unit_category, count(*) AS purchases, count(DISTINCT client_id) AS buyers,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY segment_name) AS share_pct, avg(price) AS avg_price
+FROM purchases GROUP BY segment_name, unit_category"""
+
+FEATURE_DRIFT_SQL = f"""WITH {MASTER_CTES},
+figures AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS feature, avg({c}) AS current_mean, stddev_pop({c}) AS current_scale FROM master" for c in features.NUMERIC_FEATURES)}
+)
+SELECT s.feature, s.mean AS saved_mean, s.scale AS saved_scale, f.current_mean, f.current_scale,
+       (f.current_mean - s.mean) / CASE WHEN s.scale = 0 THEN 1 ELSE s.scale END AS shift
+FROM feature_scalers s LEFT JOIN figures f USING (feature)"""

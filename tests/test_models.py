@@ -337,3 +337,25 @@ def test_unequal_vectors_are_an_error(spark, scratch_dir):
     ).write.parquet(os.path.join(folder, "embeddings.parquet"))
     with pytest.raises(model_jobs.VectorWidthError):
         model_jobs.silhouette_embeddings(spark, folder)
+
+
+def test_registered_fit_ends_at_nearest_centroids_and_saves_them(spark, small_dir):
+    from estatelens.plans import model_jobs
+
+    labels = {r["row_order"]: r["cluster"] for r in model_jobs.kmeans_fit(spark, small_dir).collect()}
+    points, _, _ = model_jobs.client_points(spark, small_dir)
+    rows = points.select("row_order", "features").collect()
+    x, label = np.array([kmeans.vector(r[1]) for r in rows]), np.array([labels[r[0]] for r in rows])
+    saved = model_jobs.model_store(spark, small_dir).read("cluster_centroids").orderBy("cluster").collect()
+    centroids = np.array([r["centroid"] for r in saved])
+    assert len(labels) == len(rows) and set(label) == {0, 1, 2, 3}
+    assert (((x[:, None] - centroids[None]) ** 2).sum(-1).argmin(1) == label).all()
+    assert all(np.allclose(x[label == k].mean(0), centroids[k]) for k in range(4))
+    assert [tuple(c) for c in centroids] == sorted(map(tuple, centroids))
+
+
+def test_seeds_reach_a_small_group_among_many_rows(spark):
+    x = np.concatenate([np.zeros((5000, 2)), np.full((3, 2), 50.0), np.random.default_rng(1).normal(size=(5000, 2))])
+    seeds, weights, variance = kmeans.seed_rows(kmeans.prepare_points(_points(spark, x)), 3, seed=1)
+    assert weights.sum() == len(x) and (seeds == 50).all(axis=1).any()
+    assert variance == pytest.approx(x.var(axis=0).mean())

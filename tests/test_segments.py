@@ -32,6 +32,8 @@ CASES = [
     (jobs.unseen_categories, jobs.UNSEEN_CATEGORIES_SQL),
     (jobs.fit_feature_state, jobs.FIT_FEATURE_STATE_SQL),
     (jobs.prepare_features, jobs.PREPARE_FEATURES_SQL),
+    (jobs.segment_unit_preferences, jobs.SEGMENT_UNIT_PREFERENCES_SQL),
+    (jobs.feature_drift_report, jobs.FEATURE_DRIFT_SQL),
 ]
 
 
@@ -43,3 +45,8 @@ def test_matches_reference_sql(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_reports_do_not_read_notes(spark, small_dir):
+    plan = jobs.overview_kpis(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "satisfaction_score" in plan and "agent_notes" not in plan
