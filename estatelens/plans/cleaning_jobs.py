@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import cleaning
 from estatelens.plans import sqltext as q
-from estatelens.sources.tables import Catalog
+from estatelens.sources.tables import CLIENT_COLUMNS, LISTING_COLUMNS, Catalog, read_raw
 
 
 def clean_buyer_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,13 @@ def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.build_master(cat.buyer_records(), cat.property_listings())
 
 
+def master_from_csv(spark: SparkSession, clients_path: str, listings_path: str, multi_line: bool = True) -> DataFrame:
+    """The master table of plain CSV exports; the first record of a client, by file name and place, wins."""
+    clients = read_raw(spark, clients_path, CLIENT_COLUMNS, "clients", "csv", multi_line)
+    listings = read_raw(spark, listings_path, LISTING_COLUMNS, "listings", "csv", multi_line)
+    return cleaning.build_master(clients, listings).drop("row_order")
+
+
 # Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
 
 CLEAN_CLIENTS_CTES = f"""

@@ -76,28 +76,34 @@ def require_columns(df: DataFrame, required: tuple[str, ...], table: str) -> Dat
     return df
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Cast every column to text except the few that carry a declared type."""
+def as_text(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast every column to text except those in ``keep`` and the few that carry a declared type."""
     cols = []
     for name, dtype in df.dtypes:
         want = TYPED_RAW_COLUMNS.get(name, "string")
-        cols.append(F.col(name) if dtype == want else F.col(name).cast(want).alias(name))
+        cols.append(F.col(name) if dtype == want or name in keep else F.col(name).cast(want).alias(name))
     return df.select(*cols)
 
 
 def read_raw(
-    spark: SparkSession, path: str, required: tuple[str, ...], table: str, fmt: str = "parquet"
+    spark: SparkSession, path: str, required: tuple[str, ...], table: str, fmt: str = "parquet", multi_line: bool = False
 ) -> DataFrame:
     """Read one raw export as text, normalise its header and check required columns.
 
-    CSV is read with a header, every column as a string, quoted fields that may
-    span lines and doubled quotes as escapes.
+    CSV is read with a header, every column as a string and doubled quotes as
+    escapes. Fields that hold line breaks need ``multi_line``, which reads each
+    file in one task. An export without ``row_order`` gets one from the file
+    names and the records' places in the files; it orders rows but is no number.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(header=True, inferSchema=False, multiLine=True, escape='"')
-    df = normalise_header(reader.load(path))
-    return as_text(require_columns(df, required, table))
+        reader = reader.options(header=True, inferSchema=False, enforceSchema=False, multiLine=multi_line, escape='"')
+    df = reader.load(path)
+    if "row_order" in required and "row_order" not in (c.strip().lower() for c in df.columns):
+        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record"))
+        body = normalise_header(df.select("*", place.alias("row_order")))
+        return as_text(require_columns(body, required, table), keep=("row_order",))
+    return as_text(require_columns(normalise_header(df), required, table))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
