@@ -129,30 +129,35 @@ def request_segment_profiles(requests: DataFrame, segmented: DataFrame) -> DataF
 
 
 def request_region_summary(requests: DataFrame, segmented: DataFrame) -> DataFrame:
-    """Per request: the region summary of its top ``top_n`` regions (10 when unset)."""
-    keys = request_keys(requests.drop("segment_name"))
+    """Per request: the region summary of its top ``top_n`` regions (10 when unset).
+
+    Regions are ranked once for each distinct set of filters and ``top_n``; the
+    requests that ask for it share the result.
+    """
+    keys = request_keys(requests.drop("segment_name")).withColumn("top_n", F.coalesce("top_n", F.lit(DEFAULT_TOP_N)))
+    asked = keys.select("request_id", F.struct(*[c for c in keys.columns if c != "request_id"]).alias("asked"))
     cube = filter_cube(
         segmented.withColumn("cell_region", F.col("region")), ("cell_region", "segment_name")
     )
-    cells = match_cube(keys, cube).select(
-        "request_id",
-        F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)).alias("top_n"),
+    cells = match_cube(asked.select("asked").distinct().select("asked", "asked.*"), cube).select(
+        "asked",
+        "top_n",
         F.col("cell_region").alias("region"),
         "segment_name",
         F.col("n").alias("buyers"),
     )
-    by_region = Window.partitionBy("request_id", "region")
+    by_region = Window.partitionBy("asked", "region")
     with_totals = cells.withColumn("total", F.sum("buyers").over(by_region))
-    regions = with_totals.select("request_id", "region", "total", "top_n").distinct()
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("total"), "region"))
+    regions = with_totals.select("asked", "region", "total", "top_n").distinct()
+    rank = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("total"), "region"))
     top = regions.withColumn("rank", rank).where(F.col("rank") <= F.col("top_n"))
-    pairs = with_totals.join(top.select("request_id", "region"), ["request_id", "region"], "left_semi")
-    lead = pairs.groupBy("request_id", "region").agg(
+    pairs = with_totals.join(top.select("asked", "region"), ["asked", "region"], "left_semi")
+    lead = pairs.groupBy("asked", "region").agg(
         F.first("total").alias("total_buyers"),
         F.min(F.struct((-F.col("buyers")).alias("nb"), "segment_name", "buyers")).alias("lead"),
     )
     share = round_half_even(F.col("lead.buyers") / F.col("total_buyers") * 100, 1)
-    return lead.select(
+    return lead.join(asked, "asked").select(
         "request_id",
         "region",
         F.col("total_buyers").cast("bigint").alias("total_buyers"),
