@@ -3,7 +3,8 @@
 Case, punctuation, white space, copyright lines and spellings that mean the same
 do not count. What is left of a text is digested and looked up among the digests
 of known licenses by a hash join. The whole text of a document is looked up, and
-so is every line by itself, which finds one-line notices inside other text.
+so are every line and every paragraph, which finds notices inside other text
+however their lines are broken.
 Everything here is a Spark expression; no Python runs in tasks.
 """
 
@@ -33,8 +34,13 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
     "v 2 0": "version 2 0",
     "v 3": "version 3",
+    "https": "http",
+    "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
 }
 
+# Lines without a letter or digit, such as empty ones in a comment, end a paragraph.
+PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+
 
 def canonical(text: Column) -> Column:
     """A license text without what may differ between copies."""
@@ -52,21 +58,21 @@ def digest(text: Column) -> Column:
 
 
 def scan_licenses(spark: SparkSession, docs: DataFrame, known: Mapping[str, Sequence[str]] = KNOWN_LICENSES) -> DataFrame:
-    """The license that a document is, and those that its lines name.
+    """The license that a document is, and those that its lines and paragraphs name.
 
     Returns for each row of ``docs``: ``doc_id``, ``license`` (null unless the whole
     text is a known license) and ``notices``, the sorted distinct licenses of
-    single lines. Null and empty texts match nothing. Other columns are ignored.
+    single lines and paragraphs. Null and empty texts match nothing. Other columns are ignored.
     ``known`` maps license names to their texts.
     """
     rows = [(name, text) for name, texts in known.items() for text in texts]
     names = spark.createDataFrame(rows, "name string, text string").groupBy(digest(F.col("text")).alias("digest")).agg(F.min("name").alias("name"))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
-    parts = texts.select(
-        "row",
-        "doc_id",
-        F.posexplode(F.concat(F.array(F.coalesce("text", F.lit(""))), F.split(F.coalesce("text", F.lit("")), "\n"))).alias("part", "text"),
-    )
+    text = F.coalesce("text", F.lit(""))
+    paragraphs = F.split(text, PARAGRAPH_END)
+    # A paragraph of one line is among the lines, and one that is all of the text is looked up as such.
+    wrapped = F.when(F.size(paragraphs) > 1, F.filter(paragraphs, lambda x: F.contains(x, F.lit("\n")))).otherwise(F.array().cast("array<string>"))
+    parts = texts.select("row", "doc_id", F.posexplode(F.concat(F.array(text), F.split(text, "\n"), wrapped)).alias("part", "text"))
     return (
         parts.select("row", "doc_id", "part", digest(F.col("text")).alias("digest"))
         .join(F.broadcast(names), "digest", "left")  # as many rows as the mapping has texts
@@ -81,5 +87,5 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, known: Mapping[str, Sequ
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licenses of the ``documents`` table: whole texts and notices in single lines."""
+    """Licenses of the ``documents`` table: whole texts and notices inside them."""
     return scan_licenses(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))

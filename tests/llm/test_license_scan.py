@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from estatelens.llm import license_texts
 from estatelens.llm.license_scan import scan_licenses
 from estatelens.llm.license_texts import BSD_2, MIT
 
@@ -23,3 +26,18 @@ def test_variants(spark, documents, no_documents):
     ]
     assert scan_licenses(spark, documents).count() == documents.count()
     assert scan_licenses(spark, no_documents).count() == 0
+
+
+def test_full_texts_and_file_headers(spark):
+    apache, gpl = ((Path(license_texts.__file__).parent / "licenses" / x).read_text() for x in ("Apache-2.0.txt", "GPL-3.txt"))
+    header = apache[apache.index("   Licensed under the Apache") :]
+    gnu = gpl[gpl.index("    This program is free software") : gpl.index("    This program is distributed")]
+    rows = [
+        (1, apache[: apache.index("   APPENDIX")]),
+        (2, gpl.replace("https:", "http:")),
+        (3, "# Copyright 2020 A. Person\n#\n" + "".join(f"# {x.strip()}\n" for x in header.splitlines()) + "\nimport os\n"),
+        (4, f"/*\n * Tool\n *\n{gnu}\n */\nint main;"),
+    ]
+    found = {x.doc_id: (x.license, x.notices) for x in scan_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1][0] == "Apache-2.0" and found[2][0] == "GPL-3.0-only"
+    assert found[3] == (None, ["Apache-2.0"]) and found[4] == (None, ["GPL-3.0-or-later"])
