@@ -3,15 +3,17 @@
 Plain patterns with a validity check give the certain spans. Wider patterns
 propose more: numbers without a country code, addresses spelled with "at" and
 "dot", groups of digits. Gradient-boosted trees score each proposal by its
-format and its surroundings. They are fitted on proposals of the documents
-themselves, where a proposal counts as personal data if its core passes the
-validity check, and a proposal is taken if its score passes a threshold that
-held-out proposals have shown to be precise.
+format and its surroundings. They are fitted on the documents themselves: certain
+spans rewritten in formats that the plain patterns miss are personal data, and
+numbers that a check rules out, such as dates and failed check digits, are not.
+Proposals that neither is known of are left out. A proposal is taken if its score
+passes a threshold that held-out examples have shown to be precise.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -43,6 +45,10 @@ FEATURES = (
     "email", "ip", "card", "phone", "length", "digits", "groups", "longest_group", "largest_part", "checksum",
     "plus", "brackets", "letters", "word_before", "word_after", "digit_share_near", "line_start",
 )
+DATE = re.compile(
+    r"(?:(?:1[5-9]|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:1[5-9]|20)[0-9]{2})(?: [0-9]{1,2})?"
+    r"|(?:1[5-9]|20)[0-9]{2} ?[-/] ?(?:1[5-9]|20)[0-9]{2}"
+)
 # Proposals that the trees are fitted on at most, and the share of them held out for the threshold.
 FIT_PROPOSALS = 20_000
 HELD_OUT = 0.3
@@ -112,6 +118,50 @@ def proposals(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int,
     return found
 
 
+def rewritten(kind: str, found: str) -> str:
+    """A certain span in a format that the plain patterns miss; which one depends on the span."""
+    draw = zlib.crc32(found.encode())
+    if kind == "email":
+        name, _, host = found.partition("@")
+        return name + ("(at)", " (at) ", "[at]", " [at] ")[draw % 4] + host.replace(".", (".", "(dot)", " (dot) ", " [dot] ")[draw // 4 % 4])
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "card":
+        return ".".join(re.findall("[0-9]{1,4}", digits))
+    code = re.match(r"\+([0-9]{1,3})[^0-9]", found)
+    own = digits[len(code[1]) if code else 2 :]
+    area = (own[:3], f"({own[:3]})", f"0{own[:3]}", f"00{digits[: -len(own)]} {own[:3]}")[draw % 4]
+    gap = " -./"[draw // 4 % 4]
+    return gap.join([area, *([own[3:6], own[6:]] if len(own) > 7 else [own[3:]])])
+
+
+def ruled_out(kind: str, found: str) -> bool:
+    """Whether a proposal is known not to be personal data of its kind."""
+    if kind == "email":
+        return found[-1].isdigit()  # no top-level domain ends in a digit
+    if kind == "ip":
+        return any(int(x) > 255 for x in re.findall("[0-9]+", found)[:4])
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "card":
+        return not (13 <= len(digits) <= 19 and passes_luhn(digits))
+    return not 7 <= len(digits) <= 15 or DATE.fullmatch(found) is not None
+
+
+def examples(text: str) -> list[tuple[float, list[float]]]:
+    """Label and features of all proposals with a known answer: rewritten certain spans, and numbers ruled out."""
+    certain = certain_spans(text)
+    found = [
+        (0.0, values)
+        for k, start, end, covers, values in proposals(text, certain)
+        if not covers and ruled_out(KINDS[k], text[start:end]) and not any(start < b and a < end for _, a, b in certain)
+    ]
+    for k, start, end in certain:
+        if KINDS[k] != "ip":  # addresses have no other usual format
+            before, new = text[max(0, start - 2 * NEAR) : start], rewritten(KINDS[k], text[start:end])
+            near, low, high = before + new + text[end : end + 2 * NEAR], len(before), len(before) + len(new)
+            found += [(1.0, values) for x, a, b, covers, values in proposals(near, certain_spans(near)) if x == k and a < high and low < b and not covers]
+    return found
+
+
 @dataclass
 class BoostedTrees:
     """Boosted regression trees as plain arrays, one row of ``nodes`` for each node.
@@ -153,17 +203,17 @@ def read_trees(model: object, threshold: float) -> BoostedTrees:
 
 
 def fit_trees(spark: SparkSession, docs: DataFrame, most: int = FIT_PROPOSALS) -> BoostedTrees | None:
-    """Fit the trees on at most ``most`` proposals of ``docs``, drawn by a hash of the proposal.
+    """Fit the trees on at most ``most`` examples from ``docs``, drawn by a hash of the example.
 
-    Returns None, so that only certain spans count, if there are no proposals of
-    both kinds or no threshold reaches the precision.
+    Returns None, so that only certain spans count, if there are no examples of
+    both labels or no threshold reaches the precision.
     """
     checkpoint_dir(spark)
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = (x or "" for x in batch.column("text").to_pylist())
-            rows = [(float(covers), values) for x in texts for _, _, _, covers, values in proposals(x, certain_spans(x))]
+            rows = [row for x in texts for row in examples(x)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in rows], pa.float64()), pa.array([x[1] for x in rows], pa.list_(pa.float64()))],
                 ["label", "values"],

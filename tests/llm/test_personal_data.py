@@ -68,3 +68,18 @@ def test_trees_find_more_and_leave_plain_text_alone(spark):
     assert trees is not None
     clean = spark.createDataFrame([(1, "nothing to see on 3/14 here"), (2, "plain words")], "doc_id long, text string")
     assert find_personal_data(clean, trees).where("size(spans) > 0").count() == 0
+
+
+def test_trees_find_other_formats(spark):
+    """Numbers without a country code and spelled-out addresses, though none of them is confirmed."""
+    draw = random.Random(6)
+    digits = lambda n: "".join(draw.choice("23456789") for _ in range(n))
+    rows = []
+    for k in range(600):
+        plain = f"call {digits(3)}-{digits(3)}-{digits(4)} now or write to user{k} (at) example (dot) com today"
+        sure = f"call +1 {digits(3)} {digits(3)} {digits(4)} now or write to user{k}@example.com today"
+        rows.append((k, f"{plain if k % 2 else sure}, seen on 2021-{draw.randint(1, 12)}-{draw.randint(10, 28)} in room {digits(2)}/{digits(2)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {x.doc_id: x.spans for x in find_personal_data(docs, fit_trees(spark, docs)).collect()}
+    for k in range(1, 600, 2):
+        assert sorted(x.kind for x in found[k]) == ["email", "phone"], (rows[k], found[k])
