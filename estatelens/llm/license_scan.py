@@ -39,12 +39,14 @@ EQUIVALENT_WORDS = {
 }
 
 # Lines without a letter or digit, such as empty ones in a comment, end a paragraph.
-PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+# A line that names a copyright holder; signs such as those of a comment may come first.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\r\n]*?(copyright\b(?! (notice|holder|owner))|\(c\)|©).*$"
 
 
 def canonical(text: Column) -> Column:
     """A license text without what may differ between copies."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b(?! (notice|holder|owner))|\(c\)|©).*$", " ")
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     padded = F.concat(F.lit(" "), plain, F.lit(" "))
     for other, kept in EQUIVALENT_WORDS.items():
