@@ -44,17 +44,15 @@ NOT_JOBS = {
     "segmented",
     "client_points",
     "saved_model_points",
-    "kmeans_labels",
     "sweep",
     "sweep_table",
-    "ward_labels",
+    "ward_clusters",
     "refine",
     "refine_table",
     "model_store",
     "save_model",
     "publication_dir",
     "input_fingerprint",
-    "saved_state_tables",
     "centroid_table",
     "run_training",
     "record_frame",

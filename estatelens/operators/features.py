@@ -1,11 +1,13 @@
 """Feature state and the clustering feature vector.
 
-The state is small: one (mean, scale) pair per numeric feature and one code
-per category value. Fitting it is a single aggregate plus a ``distinct`` per
-category column, both combined map-side. Applying it turns every master row
-into an ``array<double>`` with projections only (no join, no UDF): the state
-is read back on the driver, where it is bounded by the vocabulary size, and
-becomes literal expressions in the plan.
+The state is one (mean, scale) pair per numeric feature and one code per category
+value. Fitting it is a single aggregate plus a ``distinct`` over the category values,
+both combined map-side. To apply it, category values are joined with the table of
+codes, which may have any number of values: Spark broadcasts a small one and shuffles
+a large one. Only the scaling and the number of codes per column reach the driver.
+
+Models read rows in a compact form: the ten scaled numbers and one code for each
+category. The full vector, with a slot for every category value, is made on request.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import sql_name, sql_string
+from estatelens.functions.text import sql_name
 
 # Numeric features, in vector order.
 NUMERIC_FEATURES = (
@@ -37,17 +39,11 @@ ONEHOT_COLUMNS = ("client_type", "region", "referral_channel", "country")
 LABEL_COLUMNS = ("acquisition_purpose", "gender")
 # Text a missing label value is looked up as.
 MISSING_LABEL = "nan"
-# Largest vocabulary accepted per category column; an id-like column would
-# otherwise blow up the vector width and the plan.
-MAX_VOCABULARY = 10_000
+ENCODED_COLUMNS = ONEHOT_COLUMNS + LABEL_COLUMNS
 
 STATE_COLUMNS = ("column_name", "kind", "code", "value", "mean", "scale")
 
 
-class VocabularyTooLargeError(ValueError):
-    """A category column has more distinct values than :data:`MAX_VOCABULARY`."""
-
-
 def fit_feature_state(master: DataFrame) -> DataFrame:
     """Fit scaling statistics and category vocabularies on ``master``.
 
@@ -117,75 +113,70 @@ def fit_feature_state(master: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureState:
-    """Driver-side copy of a fitted or saved state (bounded by the vocabulary size)."""
+    """A fitted or saved state: the scaling, the slots of each one-hot column, and the table of codes.
+
+    ``codes`` has a row per category value and its code in each of
+    ``ENCODED_COLUMNS``, null where the column lacks it.
+    """
 
     means: tuple[float, ...]
     scales: tuple[float, ...]
-    onehot: dict[str, tuple[str | None, ...]]
-    labels: dict[str, dict[str, int]]
+    slots: tuple[int, ...]
+    codes: DataFrame
     fills: tuple[tuple[str, float | None], ...] = ()
 
     @property
     def width(self) -> int:
-        return len(NUMERIC_FEATURES) + sum(len(v) for v in self.onehot.values()) + len(LABEL_COLUMNS)
+        return len(NUMERIC_FEATURES) + sum(self.slots) + len(LABEL_COLUMNS)
 
-    @staticmethod
-    def from_state_table(state: DataFrame) -> "FeatureState":
-        """Read a table produced by :func:`fit_feature_state` (one bounded collect)."""
-        limit = len(NUMERIC_FEATURES) + MAX_VOCABULARY * (len(ONEHOT_COLUMNS) + len(LABEL_COLUMNS))
-        rows = state.limit(limit + 1).collect()
-        per_column: dict[str, int] = {}
-        for r in rows:
-            if r["kind"] != "scale":
-                per_column[r["column_name"]] = per_column.get(r["column_name"], 0) + 1
-        too_big = {c: n for c, n in per_column.items() if n > MAX_VOCABULARY}
-        if too_big or len(rows) > limit:
-            raise VocabularyTooLargeError(f"category vocabularies too large: {too_big or 'total rows'}")
-        means = [0.0] * len(NUMERIC_FEATURES)
-        scales = [1.0] * len(NUMERIC_FEATURES)
-        onehot: dict[str, list] = {c: [] for c in ONEHOT_COLUMNS}
-        labels: dict[str, dict[str, int]] = {c: {} for c in LABEL_COLUMNS}
-        for r in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
-            if r["kind"] == "scale":
-                i = NUMERIC_FEATURES.index(r["column_name"])
-                means[i] = r["mean"]
-                scales[i] = r["scale"] if r["scale"] else 1.0
-            elif r["kind"] == "onehot":
-                onehot[r["column_name"]].append(r["value"])
-            else:
-                labels[r["column_name"]][r["value"]] = r["code"]
-        return FeatureState(tuple(means), tuple(scales), {k: tuple(v) for k, v in onehot.items()}, labels)
+    @property
+    def layout(self) -> tuple[int, ...]:
+        """The slots that each number of a compact row stands for; 0 for a plain number."""
+        return (0,) * len(NUMERIC_FEATURES) + self.slots + (0,) * len(LABEL_COLUMNS)
 
     @staticmethod
-    def from_saved(scalers: DataFrame, vocab: DataFrame) -> "FeatureState":
+    def from_tables(scalers: DataFrame, vocab: DataFrame) -> "FeatureState":
         """Read the saved tables ``(feature, position, mean, scale, fill_value)`` and
         ``(column_name, value, code)``. A scale of 0 counts as 1."""
         means = [0.0] * len(NUMERIC_FEATURES)
         scales = [1.0] * len(NUMERIC_FEATURES)
-        has_fill = "fill_value" in scalers.columns
-        fill_col = F.col("fill_value") if has_fill else F.lit(None).cast("double").alias("fill_value")
+        fill_col = F.col("fill_value") if "fill_value" in scalers.columns else F.lit(None).cast("double").alias("fill_value")
         fills = []
         rows = scalers.select("feature", "position", "mean", "scale", fill_col).limit(len(NUMERIC_FEATURES) + 1).collect()
         if len(rows) > len(NUMERIC_FEATURES):
             raise ValueError(f"a scaling table has one row per numeric feature ({len(NUMERIC_FEATURES)})")
         for r in rows:
-            pos = r["position"]
-            means[pos] = r["mean"]
-            scales[pos] = r["scale"] if r["scale"] else 1.0
+            means[r["position"]] = r["mean"] or 0.0
+            scales[r["position"]] = r["scale"] or 1.0
             fills.append((r["feature"], r["fill_value"]))
-        limit = MAX_VOCABULARY * (len(ONEHOT_COLUMNS) + len(LABEL_COLUMNS))
-        rows = vocab.select("column_name", "value", "code").distinct().limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise VocabularyTooLargeError(f"the saved vocabulary has more than {limit} rows")
-        by_col: dict[str, list] = {}
-        for r in rows:
-            by_col.setdefault(r["column_name"], []).append((r["code"], r["value"]))
-        for col, entries in by_col.items():
-            if len(entries) > MAX_VOCABULARY:
-                raise VocabularyTooLargeError(f"{col} has {len(entries)} values")
-        onehot = {c: tuple(v for _, v in sorted(by_col.get(c, []), key=lambda e: e[0])) for c in ONEHOT_COLUMNS}
-        labels = {c: {v: code for code, v in by_col.get(c, [])} for c in LABEL_COLUMNS}
-        return FeatureState(tuple(means), tuple(scales), onehot, labels, tuple(fills))
+
+        def code_in(name: str) -> Column:
+            return F.when(F.col("column_name") == name, F.col("code"))
+
+        slots = vocab.agg(*[F.coalesce(F.max(code_in(c)) + 1, F.lit(0)) for c in ONEHOT_COLUMNS]).first()
+        codes = vocab.groupBy("value").agg(F.array(*[F.max(code_in(c)) for c in ENCODED_COLUMNS]).alias("codes"))
+        return FeatureState(tuple(means), tuple(scales), tuple(slots), codes, tuple(fills))
+
+    @staticmethod
+    def from_state_table(state: DataFrame) -> "FeatureState":
+        """Read a table produced by :func:`fit_feature_state`."""
+        return FeatureState.from_tables(*saved_tables(state))
+
+
+def saved_tables(state: DataFrame, fills: dict[str, float | None] | None = None) -> tuple[DataFrame, DataFrame]:
+    """A fitted state in the layout that scoring reads back: the scaling and the vocabulary.
+
+    ``fills`` gives the values that stand in for missing ones, by feature.
+    """
+    filled = [F.when(F.col("column_name") == k, F.lit(v)) for k, v in (fills or {}).items()]
+    scalers = state.where("kind = 'scale'").select(
+        F.col("column_name").alias("feature"),
+        F.col("code").alias("position"),
+        "mean",
+        "scale",
+        F.coalesce(*filled, F.lit(None)).cast("double").alias("fill_value"),
+    )
+    return scalers, state.where("kind != 'scale'").select("column_name", "value", "code")
 
 
 def sql_number(x: float) -> str:
@@ -196,53 +187,64 @@ def sql_number(x: float) -> str:
     return f"({x!r}D)"
 
 
-def _override_names(overrides: dict[str, Column] | None) -> dict[str, str]:
-    return {name: f"__input_{name}" for name in (overrides or {})}
+def code_column(name: str) -> str:
+    return f"__code_{name}"
+
+
+def with_codes(df: DataFrame, state: FeatureState, codes: DataFrame | None = None) -> DataFrame:
+    """Append each category's code as ``code_column``: null for a value that the state lacks.
+
+    ``codes`` may be the state's table with more columns, which are appended as a
+    struct ``__found_<column>``. All joins read the same table, so a small one is
+    broadcast once.
+    """
+    found = state.codes if codes is None else codes
+    row = F.struct(*[c for c in found.columns if c != "value"])
+    for at, name in enumerate(ENCODED_COLUMNS):
+        key = F.coalesce(name, F.lit(MISSING_LABEL)) if name in LABEL_COLUMNS else F.col(name)
+        # A table of its own for each join, or the joins would confuse their columns.
+        own = found.select(F.col("value").alias("__value"), row.alias(f"__found_{name}"))
+        df = df.join(own, key.eqNullSafe(F.col("__value")), "left").drop("__value")
+    return df.withColumns({code_column(name): F.col(f"__found_{name}")["codes"][at] for at, name in enumerate(ENCODED_COLUMNS)})
 
 
-def feature_sql(state: FeatureState, inputs: dict[str, str] | None = None) -> list[str]:
-    """One SQL expression per vector slot, in vector order.
+def scaled_sql(state: FeatureState, inputs: dict[str, str] | None = None) -> list[str]:
+    """The scaled numeric features as SQL, in vector order.
 
-    ``inputs`` maps a numeric feature to the column that holds its value when
-    that is not the feature's own column (for example an age imputed with a
-    saved value).
+    ``inputs`` maps a feature to the column that holds its value when that is not the
+    feature's own column (for example an age imputed with a saved value).
     """
     inputs = inputs or {}
-    out: list[str] = []
-    for name, mean, scale in zip(NUMERIC_FEATURES, state.means, state.scales):
-        x = sql_name(inputs.get(name, name))
-        out.append(f"((CAST({x} AS DOUBLE) - {sql_number(mean)}) / {sql_number(scale)})")
-    for name in ONEHOT_COLUMNS:
-        col = sql_name(name)
-        for value in state.onehot[name]:
-            test = f"{col} IS NULL" if value is None else f"{col} <=> {sql_string(value)}"
-            out.append(f"CAST({test} AS DOUBLE)")
-    for name in LABEL_COLUMNS:
-        out.append(label_code_sql(state, name))
-    return out
-
-
-def label_code_sql(state: FeatureState, name: str) -> str:
-    """The label code of column ``name`` as a double; -1 for a value the state lacks."""
-    mapping = state.labels[name]
-    if not mapping:
-        return "(-1.0D)"
-    entries = ", ".join(f"{sql_string(k)}, {sql_number(v)}" for k, v in sorted(mapping.items(), key=lambda e: e[1]))
-    key = f"coalesce({sql_name(name)}, {sql_string(MISSING_LABEL)})"
-    return f"coalesce(try_element_at(map({entries}), {key}), (-1.0D))"
-
-
-def with_features(
-    master: DataFrame,
-    state: FeatureState,
-    name: str = "features",
-    overrides: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Append the feature vector as ``array<double>`` (one SQL expression)."""
-    inputs = _override_names(overrides)
-    staged = master.withColumns({inputs[k]: v for k, v in (overrides or {}).items()}) if overrides else master
-    vector = F.expr("array(" + ", ".join(feature_sql(state, inputs)) + ")")
-    return staged.withColumn(name, vector).drop(*inputs.values())
+    return [
+        f"((CAST({sql_name(inputs.get(name, name))} AS DOUBLE) - {sql_number(mean)}) / {sql_number(scale)})"
+        for name, mean, scale in zip(NUMERIC_FEATURES, state.means, state.scales)
+    ]
+
+
+def _code_sql(name: str) -> str:
+    return f"CAST(coalesce({sql_name(code_column(name))}, -1) AS DOUBLE)"
+
+
+def compact_sql(state: FeatureState, inputs: dict[str, str] | None = None) -> str:
+    """The compact row of a client that has its codes: scaled numbers, then codes (-1 if unknown)."""
+    return f"array({', '.join([*scaled_sql(state, inputs), *map(_code_sql, ENCODED_COLUMNS)])})"
+
+
+def vector_sql(state: FeatureState, inputs: dict[str, str] | None = None) -> str:
+    """The full feature vector of a client that has its codes, with one slot per one-hot value."""
+    parts = [f"array({', '.join(scaled_sql(state, inputs))})"]
+    for name, slots in zip(ONEHOT_COLUMNS, state.slots, strict=True):
+        code = sql_name(code_column(name))
+        hit = f"concat(array_repeat(0D, {code}), array(1D), array_repeat(0D, {slots} - 1 - {code}))"
+        parts.append(f"if({code} IS NULL, array_repeat(0D, {slots}), {hit})")
+    parts.append(f"array({', '.join(map(_code_sql, LABEL_COLUMNS))})")
+    return f"concat({', '.join(parts)})"
+
+
+def with_features(master: DataFrame, state: FeatureState, name: str = "features", compact: bool = False) -> DataFrame:
+    """Append the feature vector as ``array<double>``, or the compact row."""
+    sql = compact_sql(state) if compact else vector_sql(state)
+    return with_codes(master, state).select(*[F.col(sql_name(c)) for c in master.columns], F.expr(sql).alias(name))
 
 
 def drift(master: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Nearest-centroid scoring with a saved k-means model.
 
-The model is a handful of centroids, so it is read back on the driver and
-written into the plan as literal arrays. Each row's squared distances are
-computed with Spark's array functions (``zip_with`` and ``aggregate``) and the
-nearest centroid is the minimum of ``(distance, cluster)`` structs, which also
-breaks ties towards the lowest cluster. No join, shuffle or Python worker.
+Each category value is joined with its code and with its coordinates in all
+centroids, so a row's distance to a centroid is a few terms of plain arithmetic
+however many values a category has. The nearest centroid is the minimum of
+``(distance, cluster)`` structs, which also breaks ties towards the lowest cluster.
 """
 
 from __future__ import annotations
@@ -20,8 +19,11 @@ from estatelens.operators.features import (
     NUMERIC_FEATURES,
     ONEHOT_COLUMNS,
     FeatureState,
-    label_code_sql,
+    code_column,
+    compact_sql,
+    scaled_sql,
     sql_number,
+    with_codes,
 )
 
 # Business names of the four segments, by segment id.
@@ -33,27 +35,24 @@ SEGMENT_NAMES = {
 }
 
 
-# Most centroids a saved model may hold; they are read onto the driver.
-MAX_CENTROIDS = 10_000
-
-
 class CentroidWidthError(ValueError):
     """A centroid's length differs from the feature width."""
 
 
 @dataclass(frozen=True)
 class Centroids:
+    """A saved model: its table, and the same centroids in order of their cluster."""
+
+    table: DataFrame
     clusters: tuple[int, ...]
     segment_ids: tuple[int, ...]
     vectors: tuple[tuple[float, ...], ...]
 
     @staticmethod
     def from_table(df: DataFrame) -> "Centroids":
-        picked = df.select("cluster", "segment_id", "centroid").limit(MAX_CENTROIDS + 1).collect()
-        if len(picked) > MAX_CENTROIDS:
-            raise ValueError(f"a model table holds at most {MAX_CENTROIDS} centroids")
-        rows = sorted(picked, key=lambda r: r["cluster"])
+        rows = df.select("cluster", "segment_id", "centroid").orderBy("cluster").collect()
         return Centroids(
+            df,
             tuple(r["cluster"] for r in rows),
             tuple(r["segment_id"] for r in rows),
             tuple(tuple(float(x) for x in r["centroid"]) for r in rows),
@@ -65,78 +64,50 @@ class Centroids:
                 raise CentroidWidthError(f"centroid {c} has {len(v)} values, features have {width}")
 
 
-def squared_distance(features: Column, centroid: tuple[float, ...]) -> Column:
-    c = F.array(*[F.lit(float(x)) for x in centroid])
-    return F.aggregate(
-        F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-    )
-
-
-def nearest_centroid(features: Column, model: Centroids) -> Column:
-    """Struct ``(d2, cluster)`` of the closest centroid, ties to the lowest cluster."""
-    return F.array_min(
-        F.array(
-            *[
-                F.struct(squared_distance(features, v).alias("d2"), F.lit(c).alias("cluster"))
-                for c, v in zip(model.clusters, model.vectors)
-            ]
-        )
-    )
+def codes_with_coordinates(state: FeatureState, model: Centroids) -> DataFrame:
+    """The state's codes, and each value's coordinate in every centroid by one-hot column (``at``)."""
+    starts = [len(NUMERIC_FEATURES) + sum(state.slots[:i]) for i in range(len(ONEHOT_COLUMNS))]
+    vectors = model.table.select(F.array_sort(F.collect_list(F.struct("cluster", "centroid")))).scalar()
+    at = ", ".join(f"transform(__model, m -> get(m.centroid, codes[{i}] + {start}))" for i, start in enumerate(starts))
+    return state.codes.withColumn("__model", vectors).select("value", "codes", F.expr(f"array({at}) AS at"))
 
 
-def squared_distance_sql(state: FeatureState, centroid: tuple[float, ...], inputs: dict[str, str] | None = None) -> str:
-    """Squared distance from a row's feature vector to ``centroid``, without building the vector.
+def squared_distance_sql(state: FeatureState, centroid: tuple[float, ...], place: int, inputs: dict[str, str] | None = None) -> str:
+    """Squared distance of a row with codes and coordinates to the ``place``-th centroid.
 
-    A one-hot block contributes ``sum(c_s^2) + sum over the slots its value
-    fills of (1 - 2 c_s)``, so each block is one map lookup instead of one term
-    per vocabulary value. The result equals the slot-by-slot sum up to
-    floating-point rounding, and the whole expression is plain arithmetic that
-    Spark compiles (no arrays, no lambda functions).
+    A one-hot block adds ``sum(c^2) + 1 - 2 c`` with the coordinate ``c`` of the row's
+    value, or only the sum if the state lacks the value. The result equals the
+    slot-by-slot sum up to floating-point rounding.
     """
-    inputs = inputs or {}
-    terms: list[str] = []
-    pos = 0
-    for name, mean, scale in zip(NUMERIC_FEATURES, state.means, state.scales):
-        z = f"((CAST({sql_name(inputs.get(name, name))} AS DOUBLE) - {sql_number(mean)}) / {sql_number(scale)})"
-        diff = f"({z} - {sql_number(centroid[pos])})"
-        terms.append(f"({diff} * {diff})")
-        pos += 1
-    for name in ONEHOT_COLUMNS:
-        values = state.onehot[name]
-        block = centroid[pos : pos + len(values)]
-        pos += len(values)
-        base = float(sum(c * c for c in block))
-        adjust: dict[str | None, float] = {}
-        for v, c in zip(values, block):
-            adjust[v] = adjust.get(v, 0.0) + 1.0 - 2.0 * c
-        null_adjust = adjust.pop(None, 0.0)
-        col = sql_name(name)
-        if adjust:
-            entries = ", ".join(f"{sql_string(k)}, {sql_number(v)}" for k, v in adjust.items())
-            hit = f"coalesce(try_element_at(map({entries}), {col}), (0.0D))"
-        else:
-            hit = "(0.0D)"
-        terms.append(f"({sql_number(base)} + CASE WHEN {col} IS NULL THEN {sql_number(null_adjust)} ELSE {hit} END)")
-    for name in LABEL_COLUMNS:
-        diff = f"({label_code_sql(state, name)} - {sql_number(centroid[pos])})"
-        terms.append(f"({diff} * {diff})")
-        pos += 1
+    terms = [f"pow({z} - {sql_number(c)}, 2)" for z, c in zip(scaled_sql(state, inputs), centroid)]
+    start = len(NUMERIC_FEATURES)
+    for at, (name, slots) in enumerate(zip(ONEHOT_COLUMNS, state.slots, strict=True)):
+        base = sum(c * c for c in centroid[start : start + slots])
+        terms.append(f"({sql_number(base)} + coalesce(1D - 2D * {sql_name('__found_' + name)}.at[{at}][{place}], 0D))")
+        start += slots
+    for name, c in zip(LABEL_COLUMNS, centroid[start:], strict=True):
+        terms.append(f"pow(coalesce({sql_name(code_column(name))}, -1) - {sql_number(c)}, 2)")
     return "(" + " + ".join(terms) + ")"
 
 
 def assign_from_columns(
-    df: DataFrame, state: FeatureState, model: Centroids, overrides: dict[str, Column] | None = None
+    df: DataFrame, state: FeatureState, model: Centroids, overrides: dict[str, Column] | None = None, features: str | None = None
 ) -> DataFrame:
-    """Append ``cluster``, ``segment_id``, ``segment_name`` and ``distance`` from the master columns."""
+    """Append ``cluster``, ``segment_id``, ``segment_name`` and ``distance`` from the master columns.
+
+    ``overrides`` replaces the values of numeric features. ``features`` names a column
+    for the compact row that was scored.
+    """
     inputs = {name: f"__input_{name}" for name in (overrides or {})}
     staged = df.withColumns({inputs[k]: v for k, v in overrides.items()}) if overrides else df
+    coded = with_codes(staged, state, codes_with_coordinates(state, model))
     candidates = ", ".join(
-        f"named_struct('d2', {squared_distance_sql(state, v, inputs)}, 'cluster', {int(c)})"
-        for c, v in zip(model.clusters, model.vectors)
+        f"named_struct('d2', {squared_distance_sql(state, v, place, inputs)}, 'cluster', {int(c)})"
+        for place, (c, v) in enumerate(zip(model.clusters, model.vectors))
     )
     segments = ", ".join(f"{int(c)}, {int(s)}" for c, s in zip(model.clusters, model.segment_ids))
     names = ", ".join(f"{int(k)}, {sql_string(v)}" for k, v in SEGMENT_NAMES.items())
-    near = staged.withColumn("_near", F.expr(f"array_min(array({candidates}))"))
+    near = coded.withColumn("_near", F.expr(f"array_min(array({candidates}))"))
     segment = f"CAST(try_element_at(map({segments}), _near.cluster) AS INT)"
     return near.select(
         *[F.col(sql_name(c)) for c in df.columns],
@@ -144,25 +115,5 @@ def assign_from_columns(
         F.expr(segment).alias("segment_id"),
         F.expr(f"try_element_at(map({names}), {segment})").alias("segment_name"),
         F.expr("sqrt(greatest(_near.d2, 0.0D))").alias("distance"),
-    )
-
-
-def segment_name_of(segment_id: Column) -> Column:
-    lookup = F.create_map(*[x for k, v in SEGMENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    return F.try_element_at(lookup, segment_id)
-
-
-def assign_clusters(features_df: DataFrame, model: Centroids, features: str = "features") -> DataFrame:
-    """Append ``cluster``, ``segment_id``, ``segment_name`` and ``distance``."""
-    seg = F.create_map(
-        *[x for c, s in zip(model.clusters, model.segment_ids) for x in (F.lit(c), F.lit(s))]
-    )
-    near = nearest_centroid(F.col(features), model)
-    return (
-        features_df.withColumn("_near", near)
-        .withColumn("cluster", F.col("_near.cluster").cast("int"))
-        .withColumn("segment_id", F.try_element_at(seg, F.col("cluster")).cast("int"))
-        .withColumn("segment_name", segment_name_of(F.col("segment_id")))
-        .withColumn("distance", F.sqrt(F.col("_near.d2")))
-        .drop("_near")
+        *([F.expr(compact_sql(state, inputs)).alias(features)] if features else []),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.operators.features import FeatureState, with_features
+from estatelens.operators.features import FeatureState
 from estatelens.operators.scoring import Centroids, assign_from_columns
 
 SCORE_COLUMNS = ("row_order", "client_id", "cluster", "segment_id", "segment_name", "distance")
@@ -37,12 +37,12 @@ def segment_clients(
     """Master rows (batch medians) plus cluster, segment and distance from the saved model.
 
     ``medians`` is the struct ``(score, age)`` of batch medians; by default it is
-    computed over ``pre``. With ``keep_features`` the scoring vector stays on
-    the rows as ``features``.
+    computed over ``pre``. With ``keep_features`` the compact row that was scored
+    stays as ``features``.
     """
     if medians is None:
         medians = batch_medians(pre)
-    state = FeatureState.from_saved(scalers, vocab)
+    state = FeatureState.from_tables(scalers, vocab)
     fills = dict(state.fills)
 
     def fill(feature: str, median: Column) -> Column:
@@ -57,9 +57,7 @@ def segment_clients(
         ),
         "age": F.coalesce(F.col("age"), fill("age", medians["age"])),
     }
-    scored = assign_from_columns(pre, state, model, overrides)
-    if keep_features:
-        scored = with_features(scored, state, "features", overrides)
+    scored = assign_from_columns(pre, state, model, overrides, "features" if keep_features else None)
     return scored.withColumns(
         {
             "satisfaction_score": F.coalesce(F.col("satisfaction_score"), medians["score"]),

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import features, reports
-from estatelens.operators.features import FeatureState
 from estatelens.plans import cleaning_jobs, segment_jobs
-from estatelens.plans.training import publication_dir, saved_state_tables
+from estatelens.plans.training import publication_dir
 from estatelens.sources import published
 
 
@@ -41,7 +40,7 @@ def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     master = cleaning_jobs.master_table(spark, data_dir).persist()
     fitted = features.fit_feature_state(master).persist()
     fills = master.agg(F.median("age").alias("age"), F.median("satisfaction_score").alias("satisfaction_score")).first().asDict()
-    scalers, vocabulary = saved_state_tables(spark, FeatureState.from_state_table(fitted), fills)
+    scalers, vocabulary = features.saved_tables(fitted, fills)
     out = publication_dir(spark, data_dir, "feature_state")
     published.publish_tables(spark, {"feature_state": fitted, "feature_scalers": scalers, "feature_vocab": vocabulary}, out)
     fitted.unpersist()

@@ -55,7 +55,7 @@ def score_records(
 
     ``medians`` fills ages and scores for which the state saves no fill value.
     """
-    state = FeatureState.from_saved(scalers, vocab)
+    state = FeatureState.from_tables(scalers, vocab)
     fills = medians | {k: v for k, v in dict(state.fills).items() if v is not None}
     clients = normalise_clients(kept.select(*[c.split()[0] for c in CLIENTS_SCHEMA.split(", ")])).fillna(
         {c: UNKNOWN for c in UNKNOWN_FILLED}

@@ -116,7 +116,7 @@ def test_kmeans_recovers_blobs_and_satisfies_laws(spark):
     rng = np.random.default_rng(7)
     centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
     x = np.concatenate([c + rng.normal(scale=0.5, size=(40, 2)) for c in centres])
-    pts = kmeans.prepare_points(_points(spark, x))
+    pts = kmeans.prepare_points(_points(spark, x), len(x))
     model = kmeans.fit_kmeans(pts, [3], starts=3, seed=1)[3]
     labels = np.array(
         [r["label_3"] for r in kmeans.label_rows(pts, {3: model.centroids}, keep=("row_order",)).orderBy("row_order").collect()]
@@ -154,7 +154,7 @@ def test_warm_start_rounds_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(90, 4))
     start = x[:3].copy() + 0.1
-    pts = kmeans.prepare_points(_points(spark, x))
+    pts = kmeans.prepare_points(_points(spark, x), len(x))
     fit = kmeans.run_lloyd(pts, {0: start}, exact=True)[0]
     c, lab, rounds = brute_lloyd(x, start)
     assert fit.rounds == rounds
@@ -238,30 +238,27 @@ def _client_like(spark, x):
     return spark.createDataFrame(rows, "row_order long, client_id string, features array<double>")
 
 
-def test_ward_labels_exact_path_matches_naive(spark):
-    from estatelens.plans import model_jobs
+def ward_groups(spark, x, k):
+    pts = kmeans.prepare_points(_client_like(spark, x), len(x))
+    got = {r["row_order"]: r["cluster"] for r in ward.ward_labels(pts, k).collect()}
+    assert len(got) == len(x)
+    return sorted(sorted(i for i in got if got[i] == g) for g in set(got.values()))
+
 
+def test_ward_labels_match_naive(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(30, 3))
-    pts = kmeans.prepare_points(_client_like(spark, x))
-    got = {r["row_order"]: r["cluster"] for r in model_jobs.ward_labels(pts, k=3).collect()}
-    groups = sorted(sorted(i for i in got if got[i] == g) for g in set(got.values()))
-    want, _ = naive_ward(x, 3)
-    assert groups == want
+    x[7:10] = x[3]
+    assert ward_groups(spark, x, 3) == naive_ward(x, 3)[0]
+    assert ward.ward_labels(kmeans.prepare_points(_client_like(spark, x).limit(0), len(x)), 3).count() == 0
 
 
-def test_ward_labels_micro_cluster_path_labels_every_row(spark):
-    from estatelens.plans import model_jobs
-
+def test_ward_merges_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(ward, "MATRIX_CLUSTERS", 16)
     rng = np.random.default_rng(6)
     centres = np.array([[0.0, 0.0], [20.0, 0.0], [0.0, 20.0]])
-    x = np.concatenate([c + rng.normal(scale=0.3, size=(40, 2)) for c in centres])
-    pts = kmeans.prepare_points(_client_like(spark, x))
-    got = {r["row_order"]: r["cluster"] for r in model_jobs.ward_labels(pts, k=3, max_leaves=12).collect()}
-    assert len(got) == len(x)
-    for b in range(3):
-        assert len({got[i] for i in range(b * 40, (b + 1) * 40)}) == 1
-    assert len(set(got.values())) == 3
+    x = np.concatenate([c + rng.normal(scale=0.3, size=(200, 2)) for c in centres])
+    assert ward_groups(spark, x, 3) == [list(range(i, i + 200)) for i in (0, 200, 400)]
 
 
 def test_segment_migration_matches_a_numpy_replay(spark, small_dir):
@@ -295,35 +292,62 @@ def test_silhouettes_match_all_pairs_sql(spark, odd_dir, name):
     assert_same(getattr(model_jobs, name)(spark, odd_dir), sql, odd_dir)
 
 
-def test_large_model_paths_give_the_same_rounds(spark, monkeypatch):
-    # Force the paths used for many centroids or many tasks: partial sums added
-    # by a distributed groupBy, and centroids shipped as a broadcast.
-    monkeypatch.setattr(kmeans, "DIRECT_PARTIAL_LIMIT", 0)
-    monkeypatch.setattr(kmeans, "CLOSURE_BYTES", 0)
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(70, 3))
-    start = x[:4].copy() + 0.05
-    pts = kmeans.prepare_points(_points(spark, x))
-    fit = kmeans.run_lloyd(pts, {0: start}, exact=True)[0]
-    c, lab, rounds = brute_lloyd(x, start)
-    assert fit.rounds == rounds
-    assert np.allclose(fit.centroids, c)
-    assert fit.counts.tolist() == np.bincount(lab, minlength=4).tolist()
-
-
-def test_guard_rails_fail_clearly(spark, small_dir, monkeypatch):
+def test_guard_rails_fail_clearly(spark, small_dir):
     from estatelens.operators import features, scoring
     from estatelens.sources.tables import Catalog
 
     cat = Catalog(spark, small_dir)
-    state = features.FeatureState.from_saved(cat.feature_scalers(), cat.feature_vocab())
+    state = features.FeatureState.from_tables(cat.feature_scalers(), cat.feature_vocab())
     model = scoring.Centroids.from_table(cat.cluster_centroids())
     model.check_width(state.width)
     with pytest.raises(scoring.CentroidWidthError):
         model.check_width(state.width + 1)
-    monkeypatch.setattr(features, "MAX_VOCABULARY", 5)
-    with pytest.raises(features.VocabularyTooLargeError):
-        features.FeatureState.from_saved(cat.feature_scalers(), cat.feature_vocab())
+
+
+def test_compact_rows_give_the_distances_and_sums_of_full_vectors():
+    rng = np.random.default_rng(8)
+    layout = kmeans.Layout((0, 5, 0, 3))
+    x = np.column_stack([rng.normal(size=60), rng.integers(-1, 5, 60), rng.normal(size=60), rng.integers(-1, 3, 60)])
+    full, c, idx = layout.dense(x), rng.normal(size=(4, 10)), rng.integers(0, 4, 60)
+    assert full.shape == (60, 10) and (full[:, 1:6].sum(axis=1) == (x[:, 1] >= 0)).all()
+    for exact in (True, False):
+        assert np.allclose(layout.distances(x, c, exact), ((full[:, None] - c[None]) ** 2).sum(-1))
+    assert np.allclose(layout.sums(x, idx, 4), [full[idx == k].sum(0) for k in range(4)])
+    assert np.allclose(layout.between(x, x[:9]), ((full[:, None] - full[None, :9]) ** 2).sum(-1))
+
+
+def test_a_category_may_have_very_many_values(spark):
+    from pyspark.sql import functions as F
+
+    from estatelens.operators import features, scoring
+
+    rows = spark.range(20_000).select(
+        F.col("id").alias("row_order"),
+        *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(features.NUMERIC_FEATURES)],
+        *[F.lit("v").alias(c) for c in features.ENCODED_COLUMNS if c != "region"],
+        F.format_string("Region %05d", "id").alias("region"),
+    )
+    fitted = features.fit_feature_state(rows).persist()
+    state = features.FeatureState.from_tables(*features.saved_tables(fitted))
+    layout = kmeans.Layout(state.layout)
+    assert state.width == 20_015 and layout.size == state.width
+    points = kmeans.prepare_points(features.with_features(rows, state, compact=True).select("row_order", "features"), 20_000)
+    model = kmeans.fit_kmeans(points, [2], starts=1, layout=layout)[2]
+    table = spark.createDataFrame([(j, j, c.tolist()) for j, c in enumerate(model.centroids)], "cluster int, segment_id int, centroid array<double>")
+    scored = scoring.assign_from_columns(rows, state, scoring.Centroids.from_table(table))
+    labels = kmeans.label_rows(points, {2: model.centroids}, keep=("row_order",), layout=layout)
+    both = scored.join(labels, "row_order")
+    assert both.count() == 20_000 and both.where("cluster != label_2").count() == 0
+
+
+def test_estimated_silhouettes_keep_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "FIRST_PROBES", 50)
+    rng = np.random.default_rng(12)
+    x, lab = rng.normal(size=(1500, 3)), rng.integers(0, 2, 1500)
+    x[lab == 1] += 1.5
+    got = silhouette.estimated_silhouettes(_points(spark, x, lab), ["cluster"], "row_order", 0.05)["cluster"]
+    assert 50 < got.probes < 1500 and got.error <= 0.05
+    assert abs(got.silhouette - brute_silhouette(x, lab)) <= got.error
 
 
 def test_unequal_vectors_are_an_error(spark, scratch_dir):
@@ -343,9 +367,10 @@ def test_registered_fit_ends_at_nearest_centroids_and_saves_them(spark, small_di
     from estatelens.plans import model_jobs
 
     labels = {r["row_order"]: r["cluster"] for r in model_jobs.kmeans_fit(spark, small_dir).collect()}
-    points, _, _ = model_jobs.client_points(spark, small_dir)
+    points, state, _ = model_jobs.client_points(spark, small_dir)
     rows = points.select("row_order", "features").collect()
-    x, label = np.array([kmeans.vector(r[1]) for r in rows]), np.array([labels[r[0]] for r in rows])
+    x = kmeans.Layout(state.layout).dense(np.array([kmeans.vector(r[1]) for r in rows]))
+    label = np.array([labels[r[0]] for r in rows])
     saved = model_jobs.model_store(spark, small_dir).read("cluster_centroids").orderBy("cluster").collect()
     centroids = np.array([r["centroid"] for r in saved])
     assert len(labels) == len(rows) and set(label) == {0, 1, 2, 3}
@@ -356,6 +381,6 @@ def test_registered_fit_ends_at_nearest_centroids_and_saves_them(spark, small_di
 
 def test_seeds_reach_a_small_group_among_many_rows(spark):
     x = np.concatenate([np.zeros((5000, 2)), np.full((3, 2), 50.0), np.random.default_rng(1).normal(size=(5000, 2))])
-    seeds, weights, variance = kmeans.seed_rows(kmeans.prepare_points(_points(spark, x)), 3, seed=1)
+    seeds, weights, variance = kmeans.seed_rows(kmeans.prepare_points(_points(spark, x), len(x)), 3, seed=1)
     assert weights.sum() == len(x) and (seeds == 50).all(axis=1).any()
     assert variance == pytest.approx(x.var(axis=0).mean())

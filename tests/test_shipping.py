@@ -15,7 +15,7 @@ from estatelens.session import build_session
 from estatelens.operators import kmeans, silhouette
 spark = build_session("local[2]", "shipping", {{"spark.ui.showConsoleProgress": "false"}})
 rows = [(i, [float(i % 7), float(i % 3)]) for i in range(40)]
-pts = kmeans.prepare_points(spark.createDataFrame(rows, "row_order long, features array<double>"))
+pts = kmeans.prepare_points(spark.createDataFrame(rows, "row_order long, features array<double>"), len(rows))
 model = kmeans.fit_kmeans(pts, [2], starts=2, seed=1)[2]
 labeled = kmeans.label_rows(pts, {{2: model.centroids}}, keep=("row_order", "features"))
 res = silhouette.silhouettes(labeled, ["label_2"], key="row_order")["label_2"]
