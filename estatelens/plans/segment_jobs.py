@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import cleaning, features, naming, reports
+from estatelens.operators import cleaning, features, naming, recommendations, reports
 from estatelens.operators.features import FeatureState
 from estatelens.operators.segmentation import SCORE_COLUMNS, segment_clients
 from estatelens.plans.cleaning_jobs import MASTER_CTES
@@ -55,7 +55,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering feature vector of every master row, with state fitted on those rows."""
     cat = Catalog(spark, data_dir)
     master = cleaning.build_master(cat.buyer_records(), cat.property_listings())
-    state = FeatureState.from_state_table(features.fit_feature_state(master))
+    state = FeatureState.from_state_table(features.fit_feature_state(master).persist())
     return features.with_features(master, state).select("row_order", "client_id", "features")
 
 
@@ -107,6 +107,14 @@ def segment_unit_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unit_preferences(clients, sold)
 
 
+def recommend_listings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` available listings that fit each client best: its segment's favourite category, near its own price level."""
+    listings = Catalog(spark, data_dir).property_listings()
+    clients = segmented(spark, data_dir).select("row_order", "client_id", "segment_name", "avg_sale_price").persist()
+    preferences = reports.unit_preferences(clients.select("client_id", "segment_name"), cleaning.clean_sold_listings(listings))
+    return recommendations.recommend(clients, preferences, recommendations.available_offers(listings), n)
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and deviation of every scaled feature now and when the saved model was fitted."""
     cat = Catalog(spark, data_dir)
@@ -544,6 +552,33 @@ SELECT segment_name, unit_category, count(*) AS purchases, count(DISTINCT client
        count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY segment_name) AS share_pct, avg(price) AS avg_price
 FROM purchases GROUP BY segment_name, unit_category"""
 
+RECOMMEND_LISTINGS_SQL = f"""WITH {SEGMENTED_CTES},
+lines AS (
+  SELECT listing_id, {q.label('listing_status')} AS status, {q.label('unit_category')} AS unit_category, {q.money('sale_price')} AS price
+  FROM property_listings WHERE listing_id IS NOT NULL
+),
+offers AS (
+  SELECT listing_id, unit_category, min(price) AS price FROM lines
+  WHERE status = 'Available' AND unit_category IS NOT NULL AND price IS NOT NULL
+    AND listing_id NOT IN (SELECT listing_id FROM lines WHERE status = 'Sold')
+  GROUP BY listing_id, unit_category
+),
+favourites AS (
+  SELECT segment_name, unit_category FROM ({SEGMENT_UNIT_PREFERENCES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY segment_name ORDER BY purchases DESC, unit_category) = 1
+),
+wanting AS (
+  SELECT row_order, client_id, unit_category,
+         CASE WHEN avg_sale_price > 0 THEN avg_sale_price
+              ELSE avg(CASE WHEN avg_sale_price > 0 THEN avg_sale_price END) OVER (PARTITION BY segment_name) END AS target
+  FROM segmented JOIN favourites USING (segment_name)
+)
+SELECT row_order, client_id,
+       CAST(row_number() OVER (PARTITION BY row_order ORDER BY abs(price - target), listing_id) AS INT) AS rank,
+       listing_id, unit_category, CAST(price AS DOUBLE) AS sale_price
+FROM wanting JOIN offers USING (unit_category) WHERE target IS NOT NULL
+QUALIFY rank <= 5"""
+
 FEATURE_DRIFT_SQL = f"""WITH {MASTER_CTES},
 figures AS (
   {" UNION ALL ".join(f"SELECT '{c}' AS feature, avg({c}) AS current_mean, stddev_pop({c}) AS current_scale FROM master" for c in features.NUMERIC_FEATURES)}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from estatelens.operators.recommendations import nearest_offers
 from estatelens.plans import segment_jobs as jobs
 from tests.oracle import assert_same
 
@@ -34,6 +37,7 @@ CASES = [
     (jobs.prepare_features, jobs.PREPARE_FEATURES_SQL),
     (jobs.segment_unit_preferences, jobs.SEGMENT_UNIT_PREFERENCES_SQL),
     (jobs.feature_drift_report, jobs.FEATURE_DRIFT_SQL),
+    (jobs.recommend_listings, jobs.RECOMMEND_LISTINGS_SQL),
 ]
 
 
@@ -50,3 +54,22 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
 def test_reports_do_not_read_notes(spark, small_dir):
     plan = jobs.overview_kpis(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "satisfaction_score" in plan and "agent_notes" not in plan
+
+
+def test_nearest_offers_across_ranges_and_ties(spark):
+    draw = random.Random(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    offers = [(k, draw.choice("ab"), float(draw.choice([draw.randrange(60), 30, 1000]))) for k in range(400)] + [(900, "c", 5.0)]
+    targets = [(c, draw.randrange(0, 2100) / 2) for c in "abcd" for _ in range(60)] + [("a", 30.0), ("b", -5.0)]
+    found = nearest_offers(
+        spark.createDataFrame(targets + targets[:5], "unit_category string, target double"),
+        spark.createDataFrame(offers, "listing_id long, unit_category string, price double"),
+        4,
+    )
+    got = sorted(map(tuple, found.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = []
+    for category, target in set(targets):
+        best = sorted((abs(price - target), listing, price) for listing, own, price in offers if own == category)[:4]
+        want += [(category, target, rank, listing, price) for rank, (_, listing, price) in enumerate(best, 1)]
+    assert got == sorted(want)
