@@ -22,9 +22,14 @@ from estatelens.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty or without a letter. A missing ``lang`` is filled in."""
-    found = identify_languages(docs, fit_filters(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a language: null, empty or without a letter. A missing ``lang`` is filled in.
+
+    Rows that are equal in all columns count once.
+    """
+    # Other names for the table's own columns keep them apart from those of the prediction.
+    own = {name: f"_{at}" for at, name in enumerate(docs.columns)}
+    found = identify_languages(docs.distinct().toDF(*own.values()), fit_filters(docs), own["text"]).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn(own["lang"], F.coalesce(own["lang"], "lang_pred")).select(*own.values()).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ Plain patterns with a validity check give the certain spans. Wider patterns
 propose more: numbers without a country code, addresses spelled with "at" and
 "dot", groups of digits. Gradient-boosted trees score each proposal by its
 format and its surroundings. They are fitted on the documents themselves: certain
-spans rewritten in formats that the plain patterns miss are personal data, and
-numbers that a check rules out, such as dates and failed check digits, are not.
-Proposals that neither is known of are left out. A proposal is taken if its score
-passes a threshold that held-out examples have shown to be precise.
+spans rewritten in formats that the plain patterns miss are personal data. Numbers
+that a check rules out, such as dates and failed check digits, are not, and neither
+are the quantities, amounts and codes that take the place of certain spans for the
+fit. Proposals that neither is known of are left out. A proposal is taken if no check
+rules it out and its score passes the threshold of its kind, which held-out examples
+have shown to be precise.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -44,7 +47,14 @@ WIDE = {
 FEATURES = (
     "email", "ip", "card", "phone", "length", "digits", "groups", "longest_group", "largest_part", "checksum",
     "plus", "brackets", "letters", "word_before", "word_after", "digit_share_near", "line_start",
+    "round_groups", "equal_groups", "spaces", "cue_before", "unit_after", "code_before",
+    "leading_zero",
 )
+# Words and signs near a number that tell what it is.
+CUE = re.compile(r"\b(?:call|phone|tel|telephone|mobile|cell|fax|contact|dial|sms|card|visa|mastercard|credit)\b", re.I)
+UNIT = re.compile(r"\s?(?:%|[€$£¥°]|(?:kg|g|mg|t|km|m|cm|mm|mi|ft|l|ml|kwh|mw|w|eur|usd|gbp|units?|pieces?|pcs|items?|people|rows?|tons?|tonnes?|metres?|meters?|grams?|kilograms?|litres?|dollars?|euros?|points?)\b)", re.I)
+CODE = re.compile(r"(?:\b(?:no|nr|item|order|part|ref|code|id|isbn|sku|lot|serial|section|figures?|values?|total|sum|weigh\w*|cost\w*|measured?)\b|[#€$£¥=])\W*$", re.I)
+NAMED = {"card": "card ", "phone": "phone "}
 DATE = re.compile(
     r"(?:(?:1[5-9]|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:1[5-9]|20)[0-9]{2})(?: [0-9]{1,2})?"
     r"|(?:1[5-9]|20)[0-9]{2} ?[-/] ?(?:1[5-9]|20)[0-9]{2}"
@@ -52,6 +62,8 @@ DATE = re.compile(
 # Proposals that the trees are fitted on at most, and the share of them held out for the threshold.
 FIT_PROPOSALS = 20_000
 HELD_OUT = 0.3
+# Examples of each label that a certain span gives.
+VARIANTS = 8
 PRECISION = 0.98
 NEAR = 24
 
@@ -112,15 +124,22 @@ def proposals(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int,
                 float(after[:1].isspace() and after[1:2].isalpha()),
                 sum(map(str.isdigit, near)) / max(1, len(near)),
                 float(not before or "\n" in before[-3:]),
+                sum(x.endswith("0") for x in groups) / max(1, len(groups)),
+                float(len(groups) > 1 and len({len(x) for x in groups}) == 1),
+                inside.count(" "),
+                float(CUE.search(before) is not None),
+                float(UNIT.match(after) is not None),
+                float(CODE.search(before) is not None),
+                float(inside.startswith("0")),
             ]
             covers = any(x == k and a < end and start < b for x, a, b in certain)
             found.append((k, start, end, covers, values))
     return found
 
 
-def rewritten(kind: str, found: str) -> str:
-    """A certain span in a format that the plain patterns miss; which one depends on the span."""
-    draw = zlib.crc32(found.encode())
+def rewritten(kind: str, found: str, variant: int = 0) -> str:
+    """A certain span in a format that the plain patterns miss; which one depends on the span and the variant."""
+    draw = zlib.crc32(found.encode(), variant)
     if kind == "email":
         name, _, host = found.partition("@")
         return name + ("(at)", " (at) ", "[at]", " [at] ")[draw % 4] + host.replace(".", (".", "(dot)", " (dot) ", " [dot] ")[draw // 4 % 4])
@@ -134,6 +153,18 @@ def rewritten(kind: str, found: str) -> str:
     return gap.join([area, *([own[3:6], own[6:]] if len(own) > 7 else [own[3:]])])
 
 
+def decoy(found: str, variant: int = 0) -> str:
+    """Quantities, an amount or a code with digits of a certain number, in place of it; the variant tells which."""
+    draw, digits = zlib.crc32(found.encode(), ~variant & 0xFFFFFFFF), 2 * re.sub("[^0-9]", "", found)
+    cuts = np.cumsum([0, *(2 + draw // 3**k % 3 for k in range(2 + draw % 4))]).tolist()
+    parts = [x.lstrip("0") + "1" for x in (digits[a : b - 1] for a, b in zip(cuts, cuts[1:])) if x]
+    if draw // 8 % 2:
+        parts = [x[:-1] + "0" for x in parts]  # quantities are often round
+    numbers = " -/."[draw // 16 % 4].join(parts)
+    before, after = (("", " kg"), ("", " EUR"), ("order ", ""), ("part ", ""), ("", ""), ("", ""), ("", ""), ("", ""))[draw // 64 % 8]
+    return before + numbers + after
+
+
 def ruled_out(kind: str, found: str) -> bool:
     """Whether a proposal is known not to be personal data of its kind."""
     if kind == "email":
@@ -155,10 +186,21 @@ def examples(text: str) -> list[tuple[float, list[float]]]:
         if not covers and ruled_out(KINDS[k], text[start:end]) and not any(start < b and a < end for _, a, b in certain)
     ]
     for k, start, end in certain:
-        if KINDS[k] != "ip":  # addresses have no other usual format
-            before, new = text[max(0, start - 2 * NEAR) : start], rewritten(KINDS[k], text[start:end])
-            near, low, high = before + new + text[end : end + 2 * NEAR], len(before), len(before) + len(new)
-            found += [(1.0, values) for x, a, b, covers, values in proposals(near, certain_spans(near)) if x == k and a < high and low < b and not covers]
+        own, before, after = text[start:end], text[max(0, start - 2 * NEAR) : start], text[end : end + 2 * NEAR]
+        # IP addresses have no other usual format.
+        made = [] if KINDS[k] == "ip" else [(1.0, v, rewritten(KINDS[k], own, v)) for v in range(VARIANTS)]
+        if KINDS[k] in NAMED:
+            made += [(0.0, v, decoy(own, v)) for v in range(VARIANTS)]
+        for label, variant, new in made:
+            # A word such as "call" often names a number, and never a quantity.
+            named = label and KINDS[k] in NAMED and variant % 2
+            lead = before + NAMED[KINDS[k]] if named else before if label else CUE.sub("", before)
+            near, low, high = lead + new + after, len(lead), len(lead) + len(new)
+            found += [
+                (label, values)
+                for x, a, b, covers, values in proposals(near, certain_spans(near))
+                if (x == k or not label) and a < high and low < b and not covers
+            ]
     return found
 
 
@@ -172,7 +214,7 @@ class BoostedTrees:
     roots: list[int]
     weights: list[float]
     nodes: list[tuple[int, float, int, int, float]]
-    threshold: float
+    thresholds: tuple[float, ...]
 
     def score(self, values: list[float]) -> float:
         """Weighted sum over the trees; above zero means personal data is more likely than not."""
@@ -185,9 +227,9 @@ class BoostedTrees:
         return total
 
 
-def read_trees(model: object, threshold: float) -> BoostedTrees:
+def read_trees(model: object, thresholds: tuple[float, ...]) -> BoostedTrees:
     """Copy a fitted Spark model into plain arrays that tasks can carry."""
-    trees = BoostedTrees([], list(model.treeWeights), [], threshold)
+    trees = BoostedTrees([], list(model.treeWeights), [], thresholds)
 
     def add(node: object) -> int:
         at = len(trees.nodes)
@@ -231,12 +273,23 @@ def fit_trees(spark: SparkSession, docs: DataFrame, most: int = FIT_PROPOSALS) -
     if len(counts) < 4:
         return None
     model = GBTClassifier(maxIter=12, maxDepth=4, seed=3).fit(drawn.where("not held_out"))
-    scored = model.transform(drawn.where("held_out")).select("label", vector_to_array("rawPrediction")[1].alias("score")).toPandas()
+    kind = F.array_position(F.slice(vector_to_array("features"), 1, len(KINDS)), 1.0) - 1
+    scored = model.transform(drawn.where("held_out")).select(kind.alias("kind"), "label", vector_to_array("rawPrediction")[1].alias("score")).toPandas()
+    thresholds = tuple(precise_threshold(scored[scored.kind == k]) for k in range(len(KINDS)))
+    return read_trees(model, thresholds) if min(thresholds) < np.inf else None
+
+
+def precise_threshold(scored: pd.DataFrame) -> float:
+    """The lowest score from which on the examples are precise; infinite if there is none.
+
+    Where all examples are precise, every score that makes personal data more likely than not will do.
+    """
     scored = scored.sort_values("score", ascending=False)
     precise = (scored.label.cumsum() / np.arange(1, len(scored) + 1))[~scored.score.duplicated(keep="last")] >= PRECISION
     if not precise.any():
-        return None
-    return read_trees(model, float(scored.score[precise[precise].index[-1]]))
+        return np.inf
+    lowest = float(scored.score[precise[precise].index[-1]])
+    return min(lowest, 0.0) if precise.iloc[-1] else lowest
 
 
 def personal_spans(text: str, trees: BoostedTrees | None) -> list[tuple[int, int, int, bool]]:
@@ -247,9 +300,13 @@ def personal_spans(text: str, trees: BoostedTrees | None) -> list[tuple[int, int
     certain = certain_spans(text)
     found = [(*x, True) for x in certain]
     if trees:
-        scored = [(-trees.score(values), k, start, end) for k, start, end, covers, values in proposals(text, certain) if not covers]
+        scored = [
+            (-trees.score(values), k, start, end)
+            for k, start, end, covers, values in proposals(text, certain)
+            if not covers and trees.thresholds[k] < np.inf and not ruled_out(KINDS[k], text[start:end])
+        ]
         for score, k, start, end in sorted(scored):
-            if -score >= trees.threshold and not any(start < b and a < end for _, a, b, _ in found):
+            if -score >= trees.thresholds[k] and not any(start < b and a < end for _, a, b, _ in found):
                 found.append((k, start, end, False))
     return sorted(found)
 

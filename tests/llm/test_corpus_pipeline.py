@@ -6,11 +6,12 @@ import corpus_pipeline
 
 
 def test_stages(spark, scratch_dir, texts):
-    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    columns = "doc_id long, text string, lang string, source string, n_chars long, score int, lang_pred string"
     item = "a passage that was written for the benchmark and nobody else at all"
     # The address is made up for the test.
     more = texts | {50: f"Before it {item} after it", 51: "write to ann@example.com for more about rivers"}
-    rows = [(k, x, "en", "made up", len(x or "")) for k, x in more.items()]
+    rows = [(k, x, "en", "made up", len(x or ""), 7, "clash") for k, x in more.items()]
+    rows += rows[-3:]
     spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     docs, kept = spark.read.parquet(f"{scratch_dir}/documents.parquet"), {}
@@ -25,4 +26,5 @@ def test_stages(spark, scratch_dir, texts):
     changed = kept["personal data"][51]
     assert changed.text == "write to [EMAIL] for more about rivers" and changed.n_chars == len(changed.text)
     assert kept["token ids"].keys() == kept["personal data"].keys()
+    assert docs.count() == len(kept["token ids"])
     assert corpus_pipeline.run(spark, scratch_dir).count() == len(kept["token ids"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 from estatelens.llm import license_texts
@@ -41,3 +42,18 @@ def test_full_texts_and_file_headers(spark):
     found = {x.doc_id: (x.license, x.notices) for x in scan_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1][0] == "Apache-2.0" and found[2][0] == "GPL-3.0-only"
     assert found[3] == (None, ["Apache-2.0"]) and found[4] == (None, ["GPL-3.0-or-later"])
+
+
+def test_other_scripts_and_long_texts(spark):
+    def scan(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        start = time.perf_counter()
+        return [x.license for x in scan_licenses(spark, docs).orderBy("doc_id").collect()], time.perf_counter() - start
+
+    japanese = "これは小説の一部です。\n"
+    assert scan([f"{japanese}Copyright (c) 2020 A. Person\n{MIT}", f"Copyright (c) 2020 A. Person\n{MIT}"])[0] == [None, "MIT"]
+    for line in ("漢字かな交じりの行\n", "\n", " * \n"):
+        scan([line * 1000])
+        _, short = scan([line * 10_000])
+        _, long = scan([line * 100_000])
+        assert long < 30 * max(short, 0.5)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from estatelens.llm.personal_data import KINDS, certain_spans, find_personal_data, fit_trees, passes_luhn, redact_personal_data
+from estatelens.llm.personal_data import KINDS, certain_spans, find_personal_data, fit_trees, passes_luhn, personal_spans, redact_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,3 +83,17 @@ def test_trees_find_other_formats(spark):
     found = {x.doc_id: x.spans for x in find_personal_data(docs, fit_trees(spark, docs)).collect()}
     for k in range(1, 600, 2):
         assert sorted(x.kind for x in found[k]) == ["email", "phone"], (rows[k], found[k])
+
+
+def test_quantities_and_codes_are_no_personal_data(spark):
+    """Trees that know only international numbers and plain addresses leave other numbers alone."""
+    draw = random.Random(7)
+    digits = lambda n: "".join(draw.choice("123456789") for _ in range(n))
+    rows = [(k, f"ocean paper +{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)} stone light user{k}@example.com river") for k in range(300)]
+    trees = fit_trees(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    plain = ["load of 1500 2300 4100 kilograms", "we measured 120 340 560 there", "host 10.0.0.300 is down", "it cost 4200 EUR in 1999"]
+    assert [personal_spans(x, trees) for x in plain] == [[]] * len(plain)
+    assert [KINDS[x[0]] for x in personal_spans("write to jane.doe (at) example (dot) org or phone 212-555-0187", trees)] == ["email", "phone"]
+    lists = [draw.choice(" -/").join(digits(draw.randrange(2, 5)) for _ in range(draw.randrange(2, 5))) for _ in range(1000)]
+    wrong = sum(any(not sure for *_, sure in personal_spans(f"river {x} paper", trees)) for x in lists)
+    assert wrong <= 30
