@@ -197,9 +197,9 @@ def rollup_partials(sold: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine several partial rows per buyer into one."""
-    return partials.groupBy("client_id").agg(
+def merge_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Combine several partial rows per buyer and ``by`` into one."""
+    return partials.groupBy("client_id", *by).agg(
         F.sum("listings").alias("listings"),
         F.sum("priced").alias("priced"),
         F.sum("price_sum").alias("price_sum"),
@@ -210,14 +210,15 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def finish_rollup(partials: DataFrame) -> DataFrame:
-    """Turn per-buyer partials into the published rollup columns."""
+def finish_rollup(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Turn partials per buyer and ``by`` into the published rollup columns."""
 
     def mean(total: str, n: str) -> Column:
         return F.when(F.col(n) > 0, F.col(total) / F.col(n))
 
     return partials.select(
         "client_id",
+        *by,
         F.col("listings").cast("bigint").alias("num_properties"),
         F.coalesce(F.col("price_sum"), F.lit(0.0)).alias("total_investment"),
         mean("price_sum", "priced").alias("avg_sale_price"),
@@ -244,9 +245,9 @@ def clipped_age(dob: Column | str, as_of: str = AGE_AS_OF, bounds=AGE_BOUNDS) ->
     return F.when(years < lo, F.lit(lo)).when(years > hi, F.lit(hi)).otherwise(years)
 
 
-def join_master(clients: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Clients left-joined with their rollup, before age imputation."""
-    joined = clients.join(rollup, "client_id", "left")
+def join_master(clients: DataFrame, rollup: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Clients left-joined with their rollup, before age imputation; both may have further keys ``by``."""
+    joined = clients.join(rollup, ["client_id", *by], "left")
     fill = {m: 0 for m in ROLLUP_MEASURES}
     fill["unit_categories"] = "None"
     return joined.fillna(fill).select(

@@ -281,3 +281,33 @@ def unit_preferences(clients: DataFrame, sold: DataFrame) -> DataFrame:
         (F.col("purchases") * 100.0 / segment).alias("share_pct"),
         F.when(F.col("priced") > 0, F.col("price") / F.col("priced")).alias("avg_price"),
     )
+
+
+def purchase_cohorts(sold: DataFrame) -> DataFrame:
+    """How many buyers of each first year buy again in later years, and for how much.
+
+    ``sold`` holds cleaned sold lines; those without a date do not count. Lines are
+    summed per buyer and year before buyers are followed through the years.
+    """
+    per_year = (
+        sold.where("transaction_date is not null")
+        .groupBy("client_ref", F.year("transaction_date").alias("year"))
+        .agg(F.count("*").alias("purchases"), F.coalesce(F.sum("sale_price"), F.lit(0.0)).alias("investment"))
+    )
+    first = F.min("year").over(Window.partitionBy("client_ref"))
+    cohorts = (
+        per_year.withColumn("cohort_year", first)
+        .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since"))
+        .agg(F.count("*").alias("buyers"), F.sum("purchases").alias("purchases"), F.sum("investment").alias("investment"))
+    )
+    # Every buyer of a cohort buys in its first year.
+    everyone = F.max(F.when(F.col("years_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_year"))
+    return cohorts.select(
+        "cohort_year",
+        "years_since",
+        everyone.alias("cohort_buyers"),
+        "buyers",
+        (F.col("buyers") / everyone * 100).alias("buyers_pct"),
+        "purchases",
+        "investment",
+    )

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import features, reports
-from estatelens.plans import cleaning_jobs, segment_jobs
+from estatelens.operators import cleaning, features, orphans, reports
+from estatelens.plans import cleaning_jobs, segment_jobs, sqltext as q
 from estatelens.plans.training import publication_dir
 from estatelens.sources import published
+from estatelens.sources.tables import Catalog
 
 
 def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +47,47 @@ def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted.unpersist()
     master.unpersist()
     return published.read_published(spark, out, "feature_state")
+
+
+def recover_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that get sales back whose reference was mistyped in case or spacing, with their full purchases.
+
+    Writes the master table with these sales, and a quarantine table of the references
+    that match no client or several.
+    """
+    cat = Catalog(spark, data_dir)
+    clients = cat.buyer_records()
+    partials = cleaning.rollup_partials(cleaning.sold_lines(cat.property_listings())).persist()
+    recovered, lost = orphans.recovered_references(partials, clients)
+    rollup, gains = orphans.recovered_rollup(partials, recovered)
+    out = publication_dir(spark, data_dir, "recovered")
+    master = cleaning.impute_master(cleaning.join_master(cleaning.parsed_clients(clients), rollup))
+    gained = gains.join(rollup, "client_id")
+    published.publish_tables(spark, {"master": master, "quarantine": cleaning.finish_rollup(lost), "gains": gained}, out)
+    partials.unpersist()
+    return published.read_published(spark, out, "gains")
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------
+
+
+def _key(x: str) -> str:
+    return f"nullif(translate({q.strip(x)}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+
+
+RECOVER_ORPHAN_SALES_SQL = f"""WITH {cleaning_jobs.SOLD_LINES_CTES},
+ids AS (SELECT DISTINCT {q.tok('client_id')} AS id FROM buyer_records WHERE {q.tok('client_id')} IS NOT NULL),
+owners AS (SELECT {_key('id')} AS key, min(id) AS owner FROM ids GROUP BY 1 HAVING count(*) = 1),
+owned AS (
+  SELECT s.*, CASE WHEN client_ref IN (SELECT client_id FROM buyer_records WHERE client_id IS NOT NULL) THEN NULL ELSE o.owner END AS owner
+  FROM sold_lines s LEFT JOIN owners o ON o.key = {_key('s.client_ref')}
+),
+lines AS (SELECT * EXCLUDE (client_ref, owner), coalesce(owner, client_ref) AS client_id, CASE WHEN owner IS NOT NULL THEN client_ref END AS gained FROM owned)
+SELECT client_id, count(DISTINCT gained) AS recovered_refs, count(listing_id) FILTER (WHERE gained IS NOT NULL) AS recovered_properties,
+       count(listing_id) AS num_properties,
+       CAST(coalesce(sum(price), 0) AS DOUBLE) AS total_investment,
+       CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_sale_price,
+       CAST(sum(area) AS DOUBLE) / nullif(count(area), 0) AS avg_floor_area,
+       CAST(max(price) AS DOUBLE) AS max_sale_price,
+       coalesce(array_to_string(list_sort(list_distinct(list(unit_category) FILTER (WHERE unit_category IS NOT NULL))), ','), '') AS unit_categories
+FROM lines GROUP BY client_id HAVING count(gained) > 0"""

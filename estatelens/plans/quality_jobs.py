@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import cleaning, quality
+from estatelens.operators import cleaning, quality, reports
 from estatelens.plans import sqltext as q
-from estatelens.plans.cleaning_jobs import MASTER_CTES, ROLLUP_CTES, SOLD_LINES_CTES
+from estatelens.plans.cleaning_jobs import CLEAN_SOLD_LISTINGS_SQL, MASTER_CTES, ROLLUP_CTES, SOLD_LINES_CTES
 from estatelens.sources.tables import Catalog
 
 
@@ -57,6 +57,11 @@ def late_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_listing_lines(Catalog(spark, data_dir).property_listings())
 
 
+def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of first purchase and years since: the buyers who bought again, and how much they invested."""
+    return reports.purchase_cohorts(cleaning.clean_sold_listings(Catalog(spark, data_dir).property_listings()))
+
+
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 buyer references with most sold lines, with their share and running share of all sold lines."""
     return quality.buyer_concentration(cleaning.sold_lines(Catalog(spark, data_dir).property_listings()))
@@ -180,3 +185,14 @@ SELECT CAST(row_number() OVER (ORDER BY lines DESC, client_ref) AS INTEGER) AS r
        lines * 100.0 / (SELECT t FROM total) AS share_pct,
        sum(lines) OVER (ORDER BY lines DESC, client_ref ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100.0 / (SELECT t FROM total) AS cumulative_pct
 FROM leaders"""
+
+PURCHASE_COHORTS_SQL = f"""WITH purchases AS (
+  SELECT client_ref, year(transaction_date) AS year, sale_price FROM ({CLEAN_SOLD_LISTINGS_SQL}) WHERE transaction_date IS NOT NULL
+),
+firsts AS (SELECT client_ref, min(year) AS cohort_year FROM purchases GROUP BY client_ref)
+SELECT CAST(cohort_year AS INT) AS cohort_year, CAST(year - cohort_year AS INT) AS years_since,
+       (SELECT count(*) FROM firsts f WHERE f.cohort_year = c.cohort_year) AS cohort_buyers,
+       count(DISTINCT client_ref) AS buyers,
+       count(DISTINCT client_ref) * 100.0 / (SELECT count(*) FROM firsts f WHERE f.cohort_year = c.cohort_year) AS buyers_pct,
+       count(*) AS purchases, coalesce(sum(sale_price), 0.0) AS investment
+FROM purchases JOIN firsts c USING (client_ref) GROUP BY cohort_year, year"""

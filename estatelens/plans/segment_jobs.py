@@ -9,27 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import cleaning, features, naming, recommendations, reports
+from estatelens.operators import cleaning, features, history, naming, recommendations, reports
 from estatelens.operators.features import FeatureState
 from estatelens.operators.segmentation import SCORE_COLUMNS, segment_clients
 from estatelens.plans.cleaning_jobs import MASTER_CTES
 from estatelens.plans.cleaning_jobs import MASTER_TABLE_SQL as MASTER_TABLE_SQL_REF
 from estatelens.plans import sqltext as q
+from estatelens.session import data_tag, work_dir
+from estatelens.sources.state import VersionedState
 from estatelens.sources.tables import CLIENT_COLUMNS, Catalog
 
 # Segment used by the single-segment reports when none is given.
 DEFAULT_SEGMENT = "Global Investors"
 
 
-def segmented(spark: SparkSession, data_dir: str, extra_columns: bool = False) -> DataFrame:
+def segmented(spark: SparkSession, data_dir: str, extra_columns: bool = False, until_year: int | None = None) -> DataFrame:
     """Master rows with the saved model's cluster, segment and distance (internal).
 
     Unless asked for, columns that no job uses, such as long notes, are dropped
-    before the first row per client is chosen.
+    before the first row per client is chosen. With ``until_year`` only listing lines
+    received in or before that year count.
     """
     cat = Catalog(spark, data_dir)
-    clients = cat.buyer_records()
-    pre, medians = cleaning.master_parts(clients if extra_columns else clients.select(*CLIENT_COLUMNS), cat.property_listings())
+    clients, lines = cat.buyer_records(), cat.property_listings()
+    if until_year is not None:
+        lines = lines.where(F.year("received_at") <= until_year)
+    pre, medians = cleaning.master_parts(clients if extra_columns else clients.select(*CLIENT_COLUMNS), lines)
     return segment_clients(
         pre, cat.feature_scalers(), cat.feature_vocab(), cat.cluster_centroids(), medians=medians
     )
@@ -115,6 +120,31 @@ def recommend_listings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     return recommendations.recommend(clients, preferences, recommendations.available_offers(listings), n)
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's segment of every client through the years, as periods of validity.
+
+    The history is a stored table. If it ends in an earlier year, the missing years are
+    added one by one; otherwise all years until the one before the latest are written
+    first, then the latest is added like any new year.
+    """
+    cat = Catalog(spark, data_dir)
+    clients, lines = cat.buyer_records().select(*CLIENT_COLUMNS), cat.property_listings()
+    first, last = lines.agg(F.min(F.year("received_at")), F.max(F.year("received_at"))).first()
+    if last is None:
+        return spark.createDataFrame([], "row_order bigint, client_id string, valid_from int, valid_to int, segment_name string")
+    model = cat.feature_scalers(), cat.feature_vocab(), cat.cluster_centroids()
+    state = VersionedState(spark, work_dir(spark, f"segment-history/{data_tag(data_dir)}"))
+    stored = state.meta().get("last")
+    if stored is None or stored >= last:
+        stored = max(first, last - 1)
+        scored = history.yearly_segments(clients, lines, (first, stored), *model)
+        state.commit({"periods": history.periods(scored)}, {"last": stored})
+    for year in range(stored + 1, last + 1):
+        scored = history.yearly_segments(clients, lines, (year, year), *model)
+        state.commit({"periods": history.with_next_year(state.read("periods"), scored)}, {"last": year})
+    return state.read("periods")
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and deviation of every scaled feature now and when the saved model was fitted."""
     cat = Catalog(spark, data_dir)

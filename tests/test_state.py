@@ -168,3 +168,39 @@ def test_tables_without_a_run_record_are_not_read(spark, small_dir, scratch_dir)
     published.write_table(table, scratch_dir, published.new_run_id(), "segmented")
     with pytest.raises(published.PublicationIncompleteError):
         published.read_published(spark, scratch_dir, "segmented")
+
+
+def test_expiry_keeps_the_newest_publications_untouched(spark, small_dir, scratch_dir):
+    from estatelens.operators import reports
+    from estatelens.plans import segment_jobs
+    from estatelens.sources.published import PublicationSeries, publish_segmented
+
+    def files(run_id):
+        return {(x.path, x.length, x.modificationTime) for x in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch_dir}/runs/{run_id}").drop("content").collect()}
+
+    clients = segment_jobs.segmented_clients(spark, small_dir).persist()
+    other = publish_segmented(spark, clients, reports.segment_summary, scratch_dir)["run_id"]
+    series = PublicationSeries(spark, scratch_dir)
+    runs = [series.publish(clients.limit(n), reports.segment_summary, size=n)["run_id"] for n in (3, 5, 7)]
+    before = files(runs[2])
+    assert series.expire(keep=2) == runs[:1] and series.expire(keep=2) == []
+    assert not os.path.exists(f"{scratch_dir}/runs/{runs[0]}") and files(runs[2]) == before
+    assert [x["run_id"] for x in series.records()] == [other, *runs[1:]]
+    assert series.expire(keep=1) == runs[1:2]
+    assert published.read_published(spark, scratch_dir, "segmented").count() == 7
+    with pytest.raises(ValueError):
+        series.expire(keep=0)
+
+
+def test_segment_history_agrees_with_scoring_year_by_year(spark, small_dir):
+    from estatelens.plans import segment_jobs
+
+    found = segment_jobs.segment_history(spark, small_dir).persist()
+    years = Catalog(spark, small_dir).property_listings().agg(F.min(F.year("received_at")), F.max(F.year("received_at"))).first()
+    total = segment_jobs.segmented(spark, small_dir).count()
+    for year in (years[0], years[1] - 3, years[1] - 1, years[1]):
+        then = found.where((F.col("valid_from") <= year) & (F.coalesce("valid_to", F.lit(9999)) >= year)).select("row_order", "client_id", "segment_name")
+        now = segment_jobs.segmented(spark, small_dir, until_year=year).select("row_order", "client_id", "segment_name")
+        assert then.count() == total and then.exceptAll(now).count() == 0
+    again = segment_jobs.segment_history(spark, small_dir)
+    assert again.exceptAll(found).count() == 0 and again.count() == found.count()
