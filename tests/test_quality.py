@@ -15,6 +15,7 @@ CASES = [
     (jobs.category_value_audit, jobs.CATEGORY_VALUE_AUDIT_SQL),
     (jobs.late_listing_lines, jobs.LATE_LISTING_LINES_SQL),
     (jobs.buyer_concentration, jobs.BUYER_CONCENTRATION_SQL),
+    (jobs.purchase_cohorts, jobs.PURCHASE_COHORTS_SQL),
 ]
 
 

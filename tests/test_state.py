@@ -204,3 +204,17 @@ def test_segment_history_agrees_with_scoring_year_by_year(spark, small_dir):
         assert then.count() == total and then.exceptAll(now).count() == 0
     again = segment_jobs.segment_history(spark, small_dir)
     assert again.exceptAll(found).count() == 0 and again.count() == found.count()
+
+
+def test_recovered_sales_reach_the_master_table(spark, odd_dir):
+    from estatelens.plans import publish_jobs
+    from estatelens.plans.training import publication_dir
+
+    gains = publish_jobs.recover_orphan_sales(spark, odd_dir)
+    assert_same(gains, publish_jobs.RECOVER_ORPHAN_SALES_SQL, odd_dir)
+    out = publication_dir(spark, odd_dir, "recovered")
+    master, lost = (published.read_published(spark, out, x) for x in ("master", "quarantine"))
+    known = gains.select("client_id", "num_properties").join(master.select("client_id", "num_properties"), ["client_id", "num_properties"])
+    assert known.count() == gains.count() > 0
+    orphans = cleaning.buyer_rollup(Catalog(spark, odd_dir).property_listings()).join(Catalog(spark, odd_dir).buyer_records(), "client_id", "left_anti")
+    assert lost.count() == orphans.count() - gains.agg(F.sum("recovered_refs")).first()[0]
