@@ -75,18 +75,8 @@ def _merge_scores(state: VersionedState, rollup, scalers, vocab, centroids, medi
     def merge(updated: DataFrame, batch_id: int) -> None:
         if state.meta().get("batch_id", -1) >= batch_id:
             return
-        updated = updated.persist()
         scored = score_records(updated, rollup, scalers, vocab, centroids, medians)
-        current = state.read("scores")
-        if current is not None:
-            kept = current.join(
-                updated.select(F.col("client_id").alias("_id")),
-                current["client_id"].eqNullSafe(F.col("_id")),
-                "left_anti",
-            )
-            scored = kept.unionByName(scored)
-        state.commit({"scores": scored}, {"batch_id": batch_id})
-        updated.unpersist()
+        state.replace_rows("scores", scored, "client_id", {"batch_id": batch_id})
 
     return merge
 

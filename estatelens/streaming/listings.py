@@ -3,8 +3,8 @@
 The rollup is a streaming aggregation keyed by buyer reference. Spark keeps
 the running partial sums per buyer in its state store, with no watermark, so
 a line that arrives a year after its transaction still counts. Each
-micro-batch emits only the buyers it changed (update mode), which are merged
-into a versioned rollup table; the streaming checkpoint holds the progress,
+micro-batch emits only the buyers it changed (update mode), which replace their
+rows in a versioned rollup table, bucket by bucket; the streaming checkpoint holds the progress,
 so a restart neither loses nor double counts a line.
 
 Validation tags each line with the reasons its price, area or date text is
@@ -43,15 +43,7 @@ def _merge_rollup(state: VersionedState):
     def merge(updated: DataFrame, batch_id: int) -> None:
         if state.meta().get("batch_id", -1) >= batch_id:
             return
-        current = state.read("partials")
-        fresh = updated.select(*PARTIAL_COLUMNS).persist()
-        if current is None:
-            merged = fresh
-        else:
-            kept = current.join(fresh.select("client_id"), "client_id", "left_anti")
-            merged = kept.unionByName(fresh)
-        state.commit({"partials": merged}, {"batch_id": batch_id})
-        fresh.unpersist()
+        state.replace_rows("partials", updated.select(*PARTIAL_COLUMNS), "client_id", {"batch_id": batch_id})
 
     return merge
 
