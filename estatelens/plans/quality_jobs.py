@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.operators import cleaning, quality, reports
+from estatelens.operators import cleaning, near_listings, quality, reports
 from estatelens.plans import sqltext as q
 from estatelens.plans.cleaning_jobs import CLEAN_SOLD_LISTINGS_SQL, MASTER_CTES, ROLLUP_CTES, SOLD_LINES_CTES
 from estatelens.sources.tables import Catalog
@@ -67,6 +67,11 @@ def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.buyer_concentration(cleaning.sold_lines(Catalog(spark, data_dir).property_listings()))
 
 
+def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency lines that describe the same unit with small differences in price or area, grouped by unit."""
+    return near_listings.near_duplicate_lines(Catalog(spark, data_dir).table("agency_listings"))
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------
 
 _KEPT_RAW = """kept AS (
@@ -196,3 +201,17 @@ SELECT CAST(cohort_year AS INT) AS cohort_year, CAST(year - cohort_year AS INT)
        count(DISTINCT client_ref) * 100.0 / (SELECT count(*) FROM firsts f WHERE f.cohort_year = c.cohort_year) AS buyers_pct,
        count(*) AS purchases, coalesce(sum(sale_price), 0.0) AS investment
 FROM purchases JOIN firsts c USING (client_ref) GROUP BY cohort_year, year"""
+
+NEAR_DUPLICATE_LISTINGS_SQL = f"""WITH RECURSIVE lines AS (
+  SELECT line_id, {q.label('tower')} AS tower, {q.label('unit_category')} AS category,
+         {q.dec(q.strip(f"replace(replace({q.tok('sale_price')}, '$', ''), ',', '')"), 'DECIMAL(28,8)')} AS price,
+         {q.dec(q.strip(f"replace(replace({q.tok('floor_area_sqft')}, '$', ''), ',', '')"), 'DECIMAL(28,8)')} AS area
+  FROM agency_listings
+),
+units AS (SELECT * FROM lines WHERE tower <> '' AND category <> '' AND price > 0 AND area > 0),
+matches AS (
+  SELECT a.line_id AS a, b.line_id AS b FROM units a JOIN units b USING (tower, category)
+  WHERE 100 * least(a.price, b.price) >= 99 * greatest(a.price, b.price) AND 100 * least(a.area, b.area) >= 99 * greatest(a.area, b.area)
+),
+reached AS (SELECT a, b FROM matches UNION SELECT r.a, m.b FROM reached r JOIN matches m ON m.a = r.b)
+SELECT a AS line_id, min(b) AS group_id, count(*) AS group_size FROM reached GROUP BY a HAVING count(*) > 1"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -54,6 +55,73 @@ def test_incremental_merges_in_any_order_and_repeat(spark, odd_dir, scratch_dir)
     assert_equal_frames(master, cleaning_jobs.master_table(spark, odd_dir))
 
 
+def _stored_files(root, name):
+    """Path, size and change time of every data file of a state table, in all versions."""
+    found = glob.glob(os.path.join(root, "v=*", name, "bucket=*", "*.parquet"))
+    return {(x, os.path.getsize(x), os.stat(x).st_mtime_ns) for x in found}
+
+
+def _buckets(files):
+    return {x[0].split("bucket=")[1].split("/")[0] for x in files}
+
+
+def test_merges_rewrite_only_the_buckets_they_touch(spark, small_dir, scratch_dir):
+    cat = Catalog(spark, small_dir)
+    clients, lines = cat.buyer_records(), cat.property_listings()
+    state = VersionedState(spark, scratch_dir, buckets=8)
+    incremental.merge_clients(state, clients)
+    incremental.merge_listings(state, lines)
+    before = {x: _stored_files(scratch_dir, x) for x in ("kept", "partials", "master")}
+    assert all(len(_buckets(x)) == 8 for x in before.values())
+    buyer = lines.join(clients, lines["client_ref"] == clients["client_id"]).where("listing_status = 'Sold'").select("client_ref").first()[0]
+    extra = lines.where((F.col("client_ref") == buyer) & (F.col("listing_status") == "Sold")).withColumn("source_file", F.lit("correction.csv"))
+    # A state that is opened with another number keeps its own.
+    incremental.merge_listings(VersionedState(spark, scratch_dir, buckets=3), extra)
+    for name, old in before.items():
+        added = _stored_files(scratch_dir, name) - old
+        assert old <= _stored_files(scratch_dir, name) and len(_buckets(added)) == (0 if name == "kept" else 1)
+    assert_equal_frames(incremental.current_master(spark, state, clients), cleaning.build_master(clients, lines.unionByName(extra)))
+
+
+def test_a_delivery_replaces_what_the_file_brought_before(spark, small_dir, scratch_dir):
+    cat = Catalog(spark, small_dir)
+    clients = cat.buyer_records()
+    # Files without a name count as one file.
+    named = F.when(~F.col("source_file").endswith("01.csv"), F.col("source_file"))
+    lines = cat.property_listings().withColumn("source_file", named)
+    state = VersionedState(spark, scratch_dir)
+    # A made-up draft: one buyer, price and category throughout.
+    buyer = clients.agg(F.min("client_id")).first()[0]
+    draft = lines.withColumns({"client_ref": F.lit(buyer), "listing_status": F.lit("Sold"), "sale_price": F.lit("99999999"), "unit_category": F.lit("Draft")})
+    early = F.coalesce(F.col("source_file"), F.lit("")) < "listings_2019"
+    incremental.merge_listings(state, draft.where(early), delivery=1)
+    incremental.merge_clients(state, clients)
+    incremental.merge_listings(state, lines.where(early), delivery=2)
+    version = state.latest()
+    incremental.merge_listings(state, draft.where(early), delivery=1)  # comes late, after its correction
+    incremental.merge_listings(state, lines.where(early), delivery=2)  # a second time
+    assert state.latest() == version
+    incremental.merge_listings(state, draft, delivery=1)  # only the files that are new count
+    drafted = incremental.current_master(spark, state, clients).where("unit_categories like '%Draft%'").collect()
+    assert [x["client_id"] for x in drafted] == [buyer] and drafted[0]["num_properties"] < lines.count()
+    incremental.merge_listings(state, lines, delivery=2)
+    assert_equal_frames(incremental.current_master(spark, state, clients), cleaning.build_master(clients, lines))
+    assert [x[0] for x in state.read("deliveries").select("delivery").distinct().collect()] == [2]
+
+
+def test_replaced_rows_take_null_as_a_key(spark, scratch_dir):
+    state = VersionedState(spark, scratch_dir, buckets=4)
+
+    def merge(*rows):
+        state.replace_rows("t", spark.createDataFrame(list(rows), "k string, v int"), "k", {})
+        return {tuple(x) for x in state.read("t").collect()}
+
+    assert merge() == set()
+    assert merge((None, 1), ("a", 1), ("b", 1)) == {(None, 1), ("a", 1), ("b", 1)}
+    assert merge((None, 2), ("b", 2), ("b", 3)) == {(None, 2), ("a", 1), ("b", 2), ("b", 3)}
+    assert merge() == {(None, 2), ("a", 1), ("b", 2), ("b", 3)}
+
+
 def test_stream_rollup_resumes_as_files_arrive(spark, odd_dir, scratch_dir):
     cat = Catalog(spark, odd_dir)
     raw = cat.property_listings()
