@@ -138,10 +138,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
     certain = F.filter("spans", lambda x: x["certain"])
     return spans.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda x, kind=k: x["kind"] == kind)).cast("long").alias(f"n_{name}") for k, name in enumerate(CERTAIN)],
+        *[count(k).alias(f"n_{name}") for k, name in enumerate(CERTAIN)],
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

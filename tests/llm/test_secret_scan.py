@@ -10,7 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from estatelens.llm.secret_scan import CANDIDATE, KINDS, find_secrets, window_entropy
+from estatelens.llm.secret_scan import CANDIDATE, KINDS, document_secrets, find_secrets, window_entropy
 
 PATTERNS = {
     "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -47,6 +47,14 @@ def test_certain_spans(spark, texts):
     assert found_in(spark, {}) == {}
 
 
+def test_counts_by_kind(spark, tmp_path):
+    texts = {1: "AKIA" + "Q7" * 8, 2: 'token = "' + "0a1b2c3d" * 5 + '"', 3: "secret: abcdefgh, password=ijklmnop", 4: None, 5: "fe" * 12 + " AKIA" + "Z9" * 9}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in document_secrets(spark, str(tmp_path)).collect():
+        kinds = Counter(kind for _, kind, _ in plain_spans(texts[row.doc_id] or ""))
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"]), row
+
+
 def test_random_strings(spark):
     draw = random.Random(3)
     keys = ["".join(draw.choice(string.ascii_letters + string.digits) for _ in range(40)) for _ in range(50)]
