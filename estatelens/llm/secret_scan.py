@@ -26,15 +26,16 @@ KINDS = (*CERTAIN, RANDOM)
 WORTH = rf"(?i)passw|secret|token|api_?key|(?<![A-Z0-9+/_=-]){CANDIDATE}"
 
 WINDOW = 20
+# Characters of a string that the window passes in one go. Finding a character takes longer the further it is from the start.
+PIECE = 500
 # Bits a character from which a window is random, by the characters of the whole string. The first that fits counts.
 ENTROPY = (("[0-9]+", None), ("[0-9a-f]+|[0-9A-F]+", 3.0), ("[0-9a-z]+|[0-9A-Z]+", 3.6), (".+", 3.8))
 # Whole strings that are no secrets however random they look.
 ALLOWED = (
     "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # identifiers in groups
-    "[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*",  # words and numbers, joined
+    "[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*+[+/_=-]*",  # words and numbers, joined
     ".*(?i:example|sample|placeholder|dummy|changeme|abcdef|012345|123456|xxxx).*",
     "sha(1|256|384|512)-.*",  # digests of files
-    ".{1001,}",  # encoded files
 )
 
 
@@ -48,22 +49,28 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
 
     With n(x) of each character x in a window, its entropy is log2(width) minus the
     sum of n(x) log2 n(x), divided by width. As the window moves on, only the terms
-    of the character that leaves and of the one that enters change.
+    of the character that leaves and of the one that enters change. Long texts are
+    taken in pieces that go on into the next one by all but one of a window's characters.
     """
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def move(state: Column, at: Column) -> Column:
-        leaving = F.substring(text, at - width, F.lit(1))
-        staying = F.substring(text, F.greatest(at - width + 1, F.lit(1)), F.least(at - 1, F.lit(width - 1)))
-        left, entered = characters(staying, leaving), characters(staying, F.substring(text, at, F.lit(1)))
-        total = state["total"] + term(entered + 1) - term(entered) - F.when(at > width, term(left + 1) - term(left)).otherwise(0.0)
-        return F.struct(total.alias("total"), F.when(at >= width, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    steps = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-    return F.aggregate(steps, start, move, lambda state: F.log2(F.lit(float(width))) - state["least"] / width)
+    def least(piece: Column) -> Column:
+        def move(state: Column, at: Column) -> Column:
+            leaving = F.substring(piece, at - width, F.lit(1))
+            staying = F.substring(piece, F.greatest(at - width + 1, F.lit(1)), F.least(at - 1, F.lit(width - 1)))
+            left, entered = characters(staying, leaving), characters(staying, F.substring(piece, at, F.lit(1)))
+            total = state["total"] + term(entered + 1) - term(entered) - F.when(at > width, term(left + 1) - term(left)).otherwise(0.0)
+            return F.struct(total.alias("total"), F.when(at >= width, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, move, lambda state: state["least"])
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    following = F.concat(F.slice(pieces, F.lit(2), F.size(pieces)), F.array(F.lit("")))
+    joined = F.zip_with(pieces, following, lambda piece, after: F.concat(piece, F.substring(after, 1, width - 1)))
+    return F.log2(F.lit(float(width))) - F.array_min(F.transform(joined, least)) / width
 
 
 def looks_random(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:

@@ -69,6 +69,16 @@ def test_random_strings(spark):
     assert found_in(spark, {1: f"token={keys[0]}"})[1] == [(0, "assign", 46, True)]
 
 
+def test_long_random_strings(spark):
+    """However long a string is, it is found by the one window that is random."""
+    draw = random.Random(7)
+    key = "".join(draw.sample(string.ascii_letters + string.digits, 20))
+    texts = {k: "xy" * (k // 2) + key + "xy" * 700 for k in (470, 484, 490, 500, 2400, 60_000)}
+    texts |= {1: "xy" * 30_000 + "1", 2: "word-7_" * 20_000}
+    found = found_in(spark, texts)
+    assert found == {k: [(0, "random", len(x), False)] if k > 2 else [] for k, x in texts.items()}
+
+
 def test_window_entropy(spark):
     draw = random.Random(5)
     texts = ["".join(draw.choice("abcdefgh12345"[: draw.randrange(1, 14)]) for _ in range(draw.randrange(20, 70))) for _ in range(60)]
