@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estatelens.operators import kmeans, naming, silhouette, ward
@@ -46,6 +47,20 @@ def test_silhouette_matches_brute_force_with_small_blocks(spark):
     assert res.silhouette == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
 
 
+def test_silhouette_measures_each_pair_of_blocks_once():
+    rng = np.random.default_rng(4)
+    x, own = rng.normal(size=(1300, 3)), rng.integers(0, 3, (1300, 1))
+    blocks = [
+        pa.table({"block": [b], "size": [len(x[part])], "x": [x[part].tobytes()], "own": [own[part].tobytes()]})
+        for b, part in enumerate((slice(0, 600), slice(600, 1300)))
+    ]
+    sums = silhouette._distance_sums(np.array([0, 3]), kmeans.PLAIN, True)(*blocks).to_pylist()
+    found = np.concatenate([np.frombuffer(r["totals"]).reshape(-1, 3) for r in sums])
+    d = np.sqrt(((x[:, None] - x[None, :]) ** 2).sum(-1))
+    d[:600, :600] = d[600:, 600:] = 0.0
+    assert np.allclose(found, d @ np.eye(3)[own[:, 0]])
+
+
 def test_silhouette_singleton_cluster_scores_zero(spark):
     x = np.array([[0.0], [1.0], [5.0]])
     lab = np.array([0, 0, 1])
