@@ -179,6 +179,30 @@ def test_warm_start_rounds_match_brute_force(spark):
     assert np.allclose(fit.inertia, want)
 
 
+def test_a_fit_reads_the_rows_once_a_round(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(60, 3))
+    pts, passes, add_up = kmeans.prepare_points(_points(spark, x), len(x)), [], kmeans.sum_clusters
+    monkeypatch.setattr(kmeans, "sum_clusters", lambda *args: passes.append(1) or add_up(*args))
+    fit = kmeans.run_lloyd(pts, {0: x[:3]}, exact=False, shift_tolerance=1e-9)[0]
+    c, lab, _ = brute_lloyd(x, x[:3].copy())
+    assert len(passes) == fit.rounds
+    assert np.allclose(fit.inertia, [((x[lab == j] - c[j]) ** 2).sum() for j in range(3)])
+
+
+def test_models_assigned_together_match_each_alone():
+    rng = np.random.default_rng(4)
+    layout = kmeans.Layout((0, 0, 5, 0, 3))
+    x = np.column_stack([rng.normal(size=(1200, 2)), rng.integers(-1, 5, 1200), rng.normal(size=1200), rng.integers(-1, 3, 1200)])
+    models = {m: layout.dense(x[rng.choice(len(x), k, replace=False)]) for m, k in enumerate((2, 2, 3, 300, 1))}
+    models[2][1] = models[2][0]  # equally near clusters: the lowest takes the rows
+    for m, found in kmeans.assign_models(models, layout)(x):
+        k = len(models[m])
+        nearest, d2 = layout.nearest(x, models[m], False)
+        assert np.array_equal(found[:, 0], np.bincount(nearest, minlength=k))
+        assert np.allclose(found[:, 1], np.bincount(nearest, d2, k))
+        assert np.allclose(found[:, 3:], layout.sums(x, nearest, k))
+
+
 def profile(cluster, corporate, investors, investment, satisfaction, loans):
     """A made-up cluster profile."""
     return {
