@@ -189,6 +189,28 @@ def test_a_fit_reads_the_rows_once_a_round(spark, monkeypatch):
     assert np.allclose(fit.inertia, [((x[lab == j] - c[j]) ** 2).sum() for j in range(3)])
 
 
+def test_starts_settle_on_the_seeds_and_equal_ones_run_once(spark, monkeypatch):
+    """Three clear groups: whatever rows a start draws, the same centroids are left to refine over all rows."""
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(80, 2)) + c for c in ((0, 0), (60, 0), (0, 60))])
+    run, started = kmeans.run_lloyd, []
+
+    def counted(points, start, *args, **options):
+        fits = run(points, start, *args, **options)
+        started.append([fit.rounds for fit in fits.values()])
+        return fits
+
+    monkeypatch.setattr(kmeans, "run_lloyd", counted)
+    model = kmeans.fit_kmeans(_points(spark, x), [3], starts=10)[3]
+    assert sorted(model.counts) == [80, 80, 80]
+    assert len(started[0]) == 1 and started[0][0] <= 2
+
+
+def test_settled_centroids_are_means_of_their_weighted_rows():
+    rows, weights = np.array([[0.0], [1.0], [10.0], [14.0]]), np.array([3.0, 1.0, 1.0, 1.0])
+    assert kmeans.settle(rows, weights, np.array([[14.0], [1.0]])).tolist() == [[0.25], [12.0]]
+
+
 def test_models_assigned_together_match_each_alone():
     rng = np.random.default_rng(4)
     layout = kmeans.Layout((0, 0, 5, 0, 3))
