@@ -2,14 +2,16 @@
 
 These jobs explain what the cleaning does: which values it rejects, which
 duplicates it collapses, which purchases it drops and how labels are
-normalised. They unpivot to ``(column, value)`` pairs and aggregate those with
-map-side combining first, so every distinct raw value is parsed once per task
-rather than once per row, and a value that fills a third of a column costs one
-row in the shuffle.
+normalised. They unpivot to ``(column, value)`` pairs and count those before the
+shuffle, so every distinct raw value is parsed once rather than once per row, and
+a value that fills a third of a column costs few rows in the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,22 +63,30 @@ def client_parse_rejects(raw_clients: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(raw: DataFrame) -> DataFrame:
+    """How often each column has each value, as text: ``column_name, value, n``.
+
+    Values are counted batch by batch before the shuffle. A task thus holds the values of
+    one batch, not all different ones of its rows, and a frequent value is sent on once a batch.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, column in zip(batch.schema.names, batch.columns, strict=True):
+                values, counts = column.value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(values)), values, counts], ["column_name", "value", "n"])
+
+    texts = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    counted = texts.mapInArrow(count, "column_name string, value string, n long")
+    return counted.repartition("column_name", "value").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+
+
 def raw_quality(raw: DataFrame, table: str) -> DataFrame:
     """Per column: rows, nulls, missing tokens, unreadable and distinct values."""
     text_cols = {name for name, dtype in raw.dtypes if dtype == "string"}
-    pairs = raw.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in raw.columns
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
     # A row that counts nothing for each column, so that an empty table reports them all.
     columns = raw.sparkSession.createDataFrame([(c, None, 0) for c in raw.columns], "column_name string, value string, n long")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count("*").alias("n")).union(columns)
+    per_value = value_counts(raw).union(columns)
     is_text = F.col("column_name").isin(*text_cols) if text_cols else F.lit(False)
     tokens = F.when(is_text & is_missing_token("value"), F.col("n")).otherwise(0)
     unreadable = F.lit(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from estatelens.operators import quality
 from estatelens.plans import quality_jobs as jobs
 from tests.oracle import assert_same, duck
 
@@ -29,6 +30,15 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 
+def test_values_are_counted_without_holding_all_of_a_task(spark):
+    df = spark.createDataFrame([(x % 3 or None, f"v{x}") for x in range(50)], "a int, b string").coalesce(1)
+    counts = quality.value_counts(df)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange") :]  # below the shuffle
+    found = {(x.column_name, x.value): x.n for x in counts.collect()}
+    assert found == {("a", None): 17, ("a", "1"): 17, ("a", "2"): 16} | {("b", f"v{x}"): 1 for x in range(50)}
+
+
 def test_approx_medians_within_rank_bound(spark, odd_dir):
     got = {r["feature"]: r for r in jobs.approx_imputation_medians(spark, odd_dir).collect()}
     exact = dict(duck(odd_dir).sql(jobs.APPROX_MEDIAN_VALUES_SQL).fetchall())
