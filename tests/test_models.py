@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,18 @@ def test_ward_matches_naive_agglomeration():
     assert costs == pytest.approx(want_costs)
 
 
+def test_ward_costs_take_little_more_than_their_matrix():
+    rng = np.random.default_rng(5)
+    x, n = rng.normal(size=(700, 4)), rng.integers(1, 9, 700)
+    tracemalloc.start()
+    costs = ward.merge_costs(x, n)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * costs.nbytes
+    want = n[:, None] * n / (n[:, None] + n) * ((x[:, None] - x) ** 2).sum(axis=2)
+    assert costs[~np.eye(700, dtype=bool)] == pytest.approx(want[~np.eye(700, dtype=bool)])
+
+
 def test_ward_weights_equal_repeated_points():
     x = np.array([[0.0], [0.0], [1.0], [5.0], [6.0]])
     labels, _ = ward.ward_merge(np.array([[0.0], [1.0], [5.0], [6.0]]), np.array([2, 1, 1, 1]), 2)
